@@ -29,6 +29,7 @@ def build_session(master: str = "local[*]", app_name: str = "rentgrid", **conf)
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(RECOMMENDED_CONF)
     settings.setdefault("spark.ui.enabled", "false")
+    settings.setdefault("spark.ui.showConsoleProgress", "false")
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
