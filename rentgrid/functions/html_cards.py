@@ -22,13 +22,19 @@ RAW_TEXT_TAGS = frozenset(("script", "style", "template"))
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    """An element. ``start``/``end`` bound its descendants in the document's
+    element list, so a descendant search is a slice scan."""
 
-    def __init__(self, tag, attrs, parent):
+    __slots__ = ("tag", "attrs", "children", "parent", "doc", "start", "end")
+
+    def __init__(self, tag, attrs, parent, doc, start):
         self.tag = tag
         self.attrs = attrs
         self.children = []
         self.parent = parent
+        self.doc = doc
+        self.start = start
+        self.end = None
 
 
 class _TreeBuilder(HTMLParser):
@@ -38,26 +44,43 @@ class _TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("#root", {}, None)
+        self.elements = []
+        self.root = Node("#root", {}, None, self.elements, -1)
         self.stack = [self.root]
 
-    def handle_starttag(self, tag, attrs):
+    def _add(self, tag, attrs):
         parent = self.stack[-1]
-        node = Node(tag, {k: ("" if v is None else v) for k, v in attrs}, parent)
+        node = Node(tag, {k: ("" if v is None else v) for k, v in attrs}, parent,
+                    self.elements, len(self.elements))
+        self.elements.append(node)
         parent.children.append(node)
-        if tag not in VOID_TAGS:
+        return node
+
+    def handle_starttag(self, tag, attrs):
+        node = self._add(tag, attrs)
+        if tag in VOID_TAGS:
+            node.end = node.start + 1
+        else:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        parent = self.stack[-1]
-        parent.children.append(Node(tag, {k: ("" if v is None else v) for k, v in attrs}, parent))
+        node = self._add(tag, attrs)
+        node.end = node.start + 1
 
     def handle_endtag(self, tag):
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth].tag == tag:
+                end = len(self.elements)
+                for node in self.stack[depth:]:
+                    node.end = end
                 del self.stack[depth:]
                 return
 
+    def finish(self):
+        end = len(self.elements)
+        for node in self.stack:
+            node.end = end
+
     def handle_data(self, data):
         siblings = self.stack[-1].children
         if siblings and isinstance(siblings[-1], str):
@@ -73,6 +96,7 @@ def parse_html(html: str) -> Node:
         builder.close()
     except Exception:  # a malformed tail leaves the tree built so far
         pass
+    builder.finish()
     return builder.root
 
 
@@ -96,18 +120,17 @@ def matches(node: Node, sel: Sel) -> bool:
 
 def iter_elements(node: Node):
     """Descendant elements of ``node`` in document order (not ``node`` itself)."""
-    stack = [c for c in reversed(node.children) if not isinstance(c, str)]
-    while stack:
-        cur = stack.pop()
-        yield cur
-        stack.extend(c for c in reversed(cur.children) if not isinstance(c, str))
+    return node.doc[node.start + 1:node.end]
 
 
 def find(node: Node | None, sel: Sel) -> Node | None:
     if node is None:
         return None
-    for el in iter_elements(node):
-        if matches(el, sel):
+    tag = sel.tag
+    doc = node.doc
+    for i in range(node.start + 1, node.end):
+        el = doc[i]
+        if (tag is None or el.tag == tag) and matches(el, sel):
             return el
     return None
 
@@ -124,7 +147,8 @@ def find_path(node: Node | None, path) -> Node | None:
 def find_all(node: Node | None, sel: Sel) -> list:
     if node is None:
         return []
-    return [el for el in iter_elements(node) if matches(el, sel)]
+    tag = sel.tag
+    return [el for el in iter_elements(node) if (tag is None or el.tag == tag) and matches(el, sel)]
 
 
 def text_of(node: Node | None) -> str | None:

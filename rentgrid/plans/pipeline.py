@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid import schemas
+from rentgrid.config import PORTAL_A, PORTAL_Z, PORTALS
 from rentgrid.operators import gazetteer as gz
 from rentgrid.operators import listings as L
 from rentgrid.operators import pages as P
@@ -29,12 +30,34 @@ AS_OF = date(2026, 11, 30)
 
 
 class ListingPipeline:
-    def __init__(self, spark: SparkSession, folder: str, days: tuple[date, date] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        days: tuple[date, date] | None = None,
+        pairs: DataFrame | None = None,
+        pages: DataFrame | None = None,
+        keep_html: bool = False,
+        snapshots: DataFrame | None = None,
+        gazetteer: DataFrame | None = None,
+    ):
+        """``pairs`` (base, cidade, tipo_imovel) restricts the pages read to
+        those searches; ``pages`` supplies an already read page layer (for
+        instance a checkpointed one) instead of reading snapshots; ``snapshots``
+        and ``gazetteer`` replace the stored tables (a stream's micro-batch, a
+        prepared lookup)."""
         ship_package(spark)
         self.spark = spark
         self.folder = folder
         self.tables = Tables(spark, folder)
         self.days = days
+        self.pairs = pairs
+        self.page_override = pages
+        self.keep_html = keep_html
+        if snapshots is not None:
+            self.__dict__["snapshots"] = snapshots
+        if gazetteer is not None:
+            self.__dict__["gazetteer_tables"] = (None, None, None, gazetteer)
 
     # ------------------------------------------------------------ inputs
 
@@ -81,22 +104,42 @@ class ListingPipeline:
     def distinct_snapshots(self) -> DataFrame:
         return P.distinct_snapshots(self.snapshots)
 
+    def portal_pages(self, base: str) -> DataFrame:
+        """Page layer of one portal with located cards (markup dropped after reading).
+
+        Each page is read by exactly one portal's plan; the host prefix test
+        reaches the Parquet scan.
+        """
+        if self.page_override is not None:
+            return self.page_override.where(F.col("base") == base)
+        snaps = self.snapshots.where(F.col("url").startswith(PORTALS[base].origin + "/"))
+        snaps = P.distinct_snapshots(snaps).where(P.url_base() == base)
+        if self.pairs is not None:
+            keyed = P.with_url_parts(snaps).drop("page")
+            wanted = F.broadcast(self.pairs.select("base", "cidade", "tipo_imovel").distinct())
+            snaps = keyed.join(wanted, ["base", "cidade", "tipo_imovel"], "left_semi").select(
+                "url", "html", "status", "fetched_at"
+            )
+        return P.page_layer(P.read_pages(snaps, with_cards=True, keep_html=self.keep_html, dedup=False))
+
     @cached_property
     def pages(self) -> DataFrame:
-        """Page layer with located cards (markup dropped after reading)."""
-        return P.page_layer(P.read_pages(self.distinct_snapshots, with_cards=True, dedup=False))
+        return self.portal_pages(PORTAL_A.base).unionByName(self.portal_pages(PORTAL_Z.base))
+
+    def portal_cards(self, base: str) -> DataFrame:
+        return P.cards_of_pages(self.portal_pages(base)).withColumn("id", P.card_id())
 
     @cached_property
     def cards(self) -> DataFrame:
-        return P.cards_of_pages(self.pages).withColumn("id", P.card_id())
+        return self.portal_cards(PORTAL_A.base).unionByName(self.portal_cards(PORTAL_Z.base))
 
     @cached_property
     def bronze_a_full(self) -> DataFrame:
-        return L.bronze_a(self.cards, self.gazetteer)
+        return L.bronze_a(self.portal_cards(PORTAL_A.base), self.gazetteer)
 
     @cached_property
     def bronze_z_full(self) -> DataFrame:
-        return L.bronze_z(self.cards, self.gazetteer)
+        return L.bronze_z(self.portal_cards(PORTAL_Z.base), self.gazetteer)
 
     @property
     def bronze_a(self) -> DataFrame:
