@@ -102,6 +102,7 @@ class Portal:
     container: Sel         # first element holding the cards
     card: Sel | None       # None: each direct child element is a card
     fields: dict = field(default_factory=dict)
+    cards_need_results: bool = False  # pages announcing no results are not searched for cards
 
 
 # Portal A: cards are the children of the listing container.
@@ -114,6 +115,7 @@ PORTAL_A = Portal(
     header=(Sel("p", cls="listing-header__results"),),
     container=Sel("div", cls="listing__items"),
     card=None,
+    cards_need_results=True,
     fields={
         "link": (Sel("a"),),
         "counter": (Sel("div", cls="counter-box"),),

@@ -284,6 +284,8 @@ def read_page(html: str | None, portal: Portal, with_cards: bool = True):
     header = text_of(find_path(root, portal.header))
     if not with_cards:
         return header, []
+    if portal.cards_need_results and not any(ch in "123456789" for ch in (header or "")):
+        return header, []
     container = find(root, portal.container)
     if container is None:
         return header, []

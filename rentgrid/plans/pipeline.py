@@ -112,7 +112,9 @@ class ListingPipeline:
         """
         if self.page_override is not None:
             return self.page_override.where(F.col("base") == base)
-        snaps = self.snapshots.where(F.col("url").startswith(PORTALS[base].origin + "/"))
+        host = PORTALS[base].origin.split("://", 1)[1]
+        url = F.col("url")
+        snaps = self.snapshots.where(url.startswith(f"https://{host}/") | url.startswith(f"http://{host}/"))
         snaps = P.distinct_snapshots(snaps).where(P.url_base() == base)
         if self.pairs is not None:
             keyed = P.with_url_parts(snaps).drop("page")
