@@ -396,3 +396,16 @@ def extraction_rejects(snapshots: DataFrame) -> DataFrame:
         F.when(F.col("imoveis") == 0, F.lit("no_results")).otherwise(F.lit("no_cards")).alias("reason"),
     )
     return bodyless.unionByName(unrecognised).unionByName(cardless)
+
+
+def type_vocabulary(spark) -> DataFrame:
+    """Sorted distinct property-type slugs of both portals (synonyms kept apart)."""
+    from rentgrid.config import TYPES_A, TYPES_Z
+
+    rows = [(t,) for t in sorted(set(TYPES_A) | set(TYPES_Z))]
+    return spark.createDataFrame(rows, "tipo_imovel string")
+
+
+def ordered_page_layer(pages: DataFrame) -> DataFrame:
+    """Page layer rows with the most results first (how portal Z's pages are listed)."""
+    return pages.orderBy(F.col("imoveis").desc(), "url", "fetched_at")
