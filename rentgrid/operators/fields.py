@@ -1,10 +1,11 @@
 """Typed card fields from the raw strings the page reader located.
 
-Each function returns named Columns over the raw card columns, so they can be
-added to any card DataFrame with ``select``/``withColumns``. Portal A and Z
-rules differ; a column serving both portals switches on ``base``. Missing
-elements give the sentinels the layers use: ``Sem info`` for text, 0.0 for
-numbers.
+Each rule is Spark SQL text over the raw card columns (``*_sql`` functions);
+the Column functions wrap that text with ``F.expr``, and the layer builders
+apply whole dictionaries of rules in one ``selectExpr``. Rules are written per
+portal, so a one-portal projection carries no branches for the other portal;
+the two-portal forms switch on ``base``. Missing elements give the sentinels
+the layers use: ``Sem info`` for text, 0.0 for numbers.
 """
 
 from __future__ import annotations
@@ -23,135 +24,119 @@ from rentgrid.config import (
     Z_AREA_KEYWORD,
     Z_FEATURE_KEYWORDS,
 )
-from rentgrid.functions.text import (
-    digits_number,
-    leading_integer,
-    leading_integer_or_null,
-    or_missing,
-    strip,
-)
-
+from rentgrid.functions.sqltext import digits_number, leading_integer, leading_integer_or_null, lit, strip
 
-def is_a() -> Column:
-    return F.col("base") == PORTAL_A.base
+A, Z = PORTAL_A.base, PORTAL_Z.base
+M = lit(MISSING)
+WS_RUN = r"\s+"
+LOGO = r"(?Ud)logo_(\w.*)_"
+WA_LINK = r"https://wa\.me/[0-9]+"
 
 
-def _by_portal(a: Column, z: Column) -> Column:
-    return F.when(is_a(), a).otherwise(z)
+def _present_or(raw: str, value: str, default: str) -> str:
+    return f"CASE WHEN {raw} IS NOT NULL THEN {value} ELSE {default} END"
 
 
-def _present_or(c: Column, value: Column, default) -> Column:
-    """``value`` when raw column ``c`` is present, else the default."""
-    return F.when(c.isNotNull(), value).otherwise(F.lit(default))
+def _label(e: str) -> str:
+    return f"CASE WHEN {e} = 'Pesos' THEN {lit(PESO)} ELSE {e} END"
 
 
 # ---------------------------------------------------------------- rent and fees
 
 
-def _currency_label(c: Column) -> Column:
-    return F.when(c == "Pesos", F.lit(PESO)).otherwise(c)
-
-
-def rent_currency() -> Column:
-    raw = F.col("rent_text")
-    a = raw
-    z = strip(F.regexp_replace(raw, "[0-9.]", ""))
-    label = _currency_label(_by_portal(a, z))
-    label = F.when(F.lower(label).contains("consultar"), F.lit(MISSING)).otherwise(label)
-    return _present_or(raw, label, MISSING)
+def rent_currency_sql(portal: str) -> str:
+    text = "rent_text" if portal == A else strip("regexp_replace(rent_text, '[0-9.]', '')")
+    label = _label(text)
+    label = f"CASE WHEN lower({label}) LIKE '%consultar%' THEN {M} ELSE {label} END"
+    return _present_or("rent_text", label, M)
 
 
-def rent_amount() -> Column:
-    return _by_portal(digits_number(strip("rent_after_text")), digits_number("rent_text"))
+def rent_amount_sql(portal: str) -> str:
+    return digits_number(strip("rent_after_text")) if portal == A else digits_number("rent_text")
 
 
-def fee_currency() -> Column:
-    raw = F.col("fees_text")
-    a = F.when(strip(raw).contains("$"), F.lit(PESO)).otherwise(F.lit(MISSING))
-    z = _currency_label(strip(F.regexp_replace(F.replace(raw, F.lit("Expensas"), F.lit("")), "[0-9.]", "")))
-    return _present_or(raw, _by_portal(a, z), MISSING)
+def fee_currency_sql(portal: str) -> str:
+    if portal == A:
+        value = f"CASE WHEN contains({strip('fees_text')}, '$') THEN {lit(PESO)} ELSE {M} END"
+    else:
+        value = _label(strip("regexp_replace(replace(fees_text, 'Expensas', ''), '[0-9.]', '')"))
+    return _present_or("fees_text", value, M)
 
 
-def fee_amount() -> Column:
+def fee_amount_sql(portal: str) -> str:
     return digits_number("fees_text")
 
 
-def total_rent(rent_cur="aluguel_moeda", rent="aluguel_valor", fee_cur="expensas_moeda",
-               fee="expensas_valor", rate: float = EXCHANGE_RATE) -> Column:
+def total_rent_sql(rent_cur="aluguel_moeda", rent="aluguel_valor", fee_cur="expensas_moeda",
+                   fee="expensas_valor", rate: float = EXCHANGE_RATE) -> str:
     """Monthly total: same currency adds; a dollar rent adds fees/rate, a peso
     rent adds fees*rate; other combinations give 0.0."""
-    rc, r, fc, f = (F.col(x) for x in (rent_cur, rent, fee_cur, fee))
     return (
-        F.when(rc == fc, r + f)
-        .when(rc == DOLLAR, r + f / rate)
-        .when(rc == PESO, r + f * rate)
-        .otherwise(F.lit(0.0))
+        f"CASE WHEN {rent_cur} = {fee_cur} THEN {rent} + {fee} "
+        f"WHEN {rent_cur} = {lit(DOLLAR)} THEN {rent} + {fee} / {rate!r}D "
+        f"WHEN {rent_cur} = {lit(PESO)} THEN {rent} + {fee} * {rate!r}D "
+        f"ELSE 0.0D END"
     )
 
 
-def rent_fields() -> dict[str, Column]:
+def rent_fields_sql(portal: str) -> dict[str, str]:
     return {
-        "aluguel_moeda": rent_currency(),
-        "aluguel_valor": rent_amount(),
-        "expensas_moeda": fee_currency(),
-        "expensas_valor": fee_amount(),
+        "aluguel_moeda": rent_currency_sql(portal),
+        "aluguel_valor": rent_amount_sql(portal),
+        "expensas_moeda": fee_currency_sql(portal),
+        "expensas_valor": fee_amount_sql(portal),
     }
 
 
 # ---------------------------------------------------------------- features
 
 
-def _first_feature_text_a(icon: str) -> Column:
-    pairs = F.zip_with(
-        "feature_icons", "feature_texts", lambda i, t: F.struct(i.alias("icon"), t.alias("text"))
+def _icon_text(icon: str) -> str:
+    """Stripped text of the first portal A feature whose icon classes include ``icon``."""
+    hit = (
+        "filter(zip_with(feature_icons, feature_texts, (i, t) -> named_struct('icon', i, 'text', t)), "
+        f"p -> array_contains(split(coalesce(p.icon, ''), {lit(WS_RUN)}), {lit(icon)}))"
     )
-    hit = F.filter(pairs, lambda p: F.array_contains(F.split(F.coalesce(p["icon"], F.lit("")), r"\s+"), icon))
-    return strip(F.get(hit, 0)["text"])
+    return strip(f"get({hit}, 0).text")
 
 
-def features_a() -> dict[str, Column]:
+def features_a_sql() -> dict[str, str]:
     """Portal A features by icon class (first feature carrying each icon)."""
     out = {}
     for name, icon in A_FEATURE_ICONS:
-        text = _first_feature_text_a(icon)
-        low = F.lower(text)
+        text = _icon_text(icon)
         if name in ("area_util", "banheiros", "garagens"):
             value = leading_integer(text)
         elif name == "antiguidade":
-            value = F.when(low.contains("estrenar"), F.lit(0.0)).otherwise(leading_integer(text))
+            value = f"CASE WHEN lower({text}) LIKE '%estrenar%' THEN 0.0D ELSE {leading_integer(text)} END"
         elif name == "ambientes":
-            value = F.when(low.contains("mono"), F.lit(1.0)).otherwise(digits_number(text))
+            value = f"CASE WHEN lower({text}) LIKE '%mono%' THEN 1.0D ELSE {digits_number(text)} END"
         elif name == "dormitorios":
-            value = F.when(low.contains("mono"), F.lit(1.0)).otherwise(leading_integer(text))
+            value = f"CASE WHEN lower({text}) LIKE '%mono%' THEN 1.0D ELSE {leading_integer(text)} END"
         else:
-            value = text
-        if name in ("tipo_banheiro", "orientacao", "estado_propriedade", "tipo_local"):
-            out[name] = F.coalesce(value, F.lit(MISSING))
-        else:
-            out[name] = F.coalesce(F.when(text.isNotNull(), value), F.lit(0.0))
+            out[name] = f"coalesce({text}, {M})"
+            continue
+        out[name] = f"coalesce(CASE WHEN {text} IS NOT NULL THEN {value} END, 0.0D)"
     return out
 
 
-def _keyword_value(keyword: str, mono: bool) -> Column:
+def _keyword_value(keyword: str, mono: bool) -> str:
     """Leading integer of the first feature containing ``keyword``; 0.0 when
     none matches or any match has no number."""
-    matching = F.filter("feature_texts", lambda t: t.contains(keyword))
-
-    def value(t):
-        number = leading_integer_or_null(t)
-        if mono:
-            number = F.when(F.lower(t).contains("mono"), F.lit(1.0)).otherwise(number)
-        return number
-
-    values = F.transform(matching, value)
-    ok = (F.size(values) > 0) & ~F.exists(values, lambda v: v.isNull())
-    return F.coalesce(F.when(ok, F.get(values, 0)), F.lit(0.0))
+    number = leading_integer_or_null("t")
+    if mono:
+        number = f"CASE WHEN lower(t) LIKE '%mono%' THEN 1.0D ELSE {number} END"
+    values = f"transform(filter(feature_texts, t -> contains(t, {lit(keyword)})), t -> {number})"
+    return (
+        f"coalesce(CASE WHEN size({values}) > 0 AND NOT exists({values}, v -> v IS NULL) "
+        f"THEN get({values}, 0) END, 0.0D)"
+    )
 
 
-def features_z() -> dict[str, Column]:
+def features_z_sql() -> dict[str, str]:
     """Portal Z features by keyword."""
-    area_text = F.get(F.filter("feature_texts", lambda t: t.contains(Z_AREA_KEYWORD)), 0)
-    area = F.coalesce(leading_integer_or_null(area_text), F.lit(0.0))
+    area_text = f"get(filter(feature_texts, t -> contains(t, {lit(Z_AREA_KEYWORD)})), 0)"
+    area = f"coalesce({leading_integer_or_null(area_text)}, 0.0D)"
     out = {"area_total": area, "area_util": area}
     for name, keyword in Z_FEATURE_KEYWORDS:
         out[name] = _keyword_value(keyword, mono=(name == "ambientes"))
@@ -161,98 +146,145 @@ def features_z() -> dict[str, Column]:
 # ---------------------------------------------------------------- address, publisher
 
 
-def address() -> Column:
-    raw = F.col("address_text")
-    a = F.replace(F.lower(strip(raw)), F.lit(" al"), F.lit(""))
-    return _present_or(raw, _by_portal(a, strip(raw)), MISSING)
+def address_sql(portal: str) -> str:
+    value = f"replace(lower({strip('address_text')}), ' al', '')" if portal == A else strip("address_text")
+    return _present_or("address_text", value, M)
 
 
-def neighbourhood() -> Column:
+def neighbourhood_sql(portal: str) -> str:
     """Text before the first comma of the location; ``Sem info`` when empty."""
-    head = F.regexp_extract(strip("location_text"), "^([^,]+)", 1)
-    head = _by_portal(head, strip(head))
-    return F.when(F.coalesce(head, F.lit("")) == "", F.lit(MISSING)).otherwise(head)
+    head = f"regexp_extract({strip('location_text')}, '^([^,]+)', 1)"
+    if portal != A:
+        head = strip(head)
+    return f"CASE WHEN coalesce({head}, '') = '' THEN {M} ELSE {head} END"
 
 
-def publisher() -> Column:
-    a = F.lower(strip("agent_text"))
-    logo = F.regexp_extract(F.col("publisher_src"), r"(?Ud)logo_(\w.*)_", 1)
-    logo = F.when(logo == "", F.lit(None)).otherwise(F.replace(logo, F.lit("-"), F.lit(" ")))
-    z = F.when(F.col("agent_text").isNotNull(), strip("agent_text")).otherwise(logo)
-    return or_missing(_by_portal(a, z))
+def publisher_sql(portal: str) -> str:
+    if portal == A:
+        return f"coalesce(lower({strip('agent_text')}), {M})"
+    logo = f"regexp_extract(publisher_src, {lit(LOGO)}, 1)"
+    logo = f"CASE WHEN {logo} = '' THEN NULL ELSE replace({logo}, '-', ' ') END"
+    return f"coalesce(CASE WHEN agent_text IS NOT NULL THEN {strip('agent_text')} ELSE {logo} END, {M})"
 
 
 # ---------------------------------------------------------------- photos, links, text
 
 
-def photo_count() -> Column:
-    n = F.regexp_extract(F.col("counter_text"), "/([0-9]+)", 1).try_cast("double")
-    return F.coalesce(n, F.lit(0.0))
+def photo_count_sql() -> str:
+    return "coalesce(try_cast(regexp_extract(counter_text, '/([0-9]+)', 1) AS DOUBLE), 0.0D)"
 
 
-def photo_list() -> Column:
-    ok = F.coalesce(F.col("photos_found") & F.col("photos_all_img"), F.lit(False))
-    return F.when(ok, F.col("photo_srcs")).otherwise(F.array(F.lit(MISSING)))
+def photo_list_sql() -> str:
+    return f"CASE WHEN coalesce(photos_found AND photos_all_img, false) THEN photo_srcs ELSE array({M}) END"
 
 
-def listing_url() -> Column:
-    a = F.when(F.col("link_found") & F.col("href").isNotNull(),
-               F.concat(F.lit(PORTAL_A.origin), F.col("href")))
-    z = F.when(F.col("href").isNotNull(), F.concat(F.lit(PORTAL_Z.origin), strip("href")))
-    return or_missing(_by_portal(a, z))
+def listing_url_sql(portal: str) -> str:
+    if portal == A:
+        value = f"CASE WHEN link_found AND href IS NOT NULL THEN concat({lit(PORTAL_A.origin)}, href) END"
+    else:
+        value = f"CASE WHEN href IS NOT NULL THEN concat({lit(PORTAL_Z.origin)}, {strip('href')}) END"
+    return f"coalesce({value}, {M})"
 
 
-def whatsapp() -> Column:
-    link = F.regexp_extract(F.col("contact_href"), r"https://wa\.me/[0-9]+", 0)
-    a = F.when(F.coalesce(link, F.lit("")) == "", F.lit(MISSING)).otherwise(link)
-    return F.when(is_a(), a)
+def whatsapp_sql(portal: str) -> str:
+    if portal != A:
+        return "CAST(NULL AS STRING)"
+    link = f"regexp_extract(contact_href, {lit(WA_LINK)}, 0)"
+    return f"CASE WHEN coalesce({link}, '') = '' THEN {M} ELSE {link} END"
 
 
-def stripped_or_missing(raw: str) -> Column:
-    return or_missing(strip(raw))
+def stripped_or_missing_sql(raw: str) -> str:
+    return f"coalesce({strip(raw)}, {M})"
 
 
-def card_text() -> dict[str, Column]:
+def card_text_sql(portal: str) -> dict[str, str]:
+    is_a = portal == A
     return {
-        "titulo": stripped_or_missing("title_text"),
-        "descricao": stripped_or_missing("description_text"),
-        "desconto_aluguel": F.when(~is_a(), stripped_or_missing("discount_text")),
-        "destaque": F.when(~is_a(), stripped_or_missing("highlight_text")),
-        "card_points": F.when(is_a(), digits_number("points_text")),
+        "titulo": stripped_or_missing_sql("title_text"),
+        "descricao": stripped_or_missing_sql("description_text"),
+        "desconto_aluguel": "CAST(NULL AS STRING)" if is_a else stripped_or_missing_sql("discount_text"),
+        "destaque": "CAST(NULL AS STRING)" if is_a else stripped_or_missing_sql("highlight_text"),
+        "card_points": digits_number("points_text") if is_a else "CAST(NULL AS DOUBLE)",
     }
 
 
-def all_fields_a() -> dict[str, Column]:
-    cols = dict(rent_fields())
-    cols.update(features_a())
-    text = card_text()
+def all_fields_sql(portal: str) -> dict[str, str]:
+    """Every bronze field of one portal as SQL text over the raw card columns."""
+    cols = dict(rent_fields_sql(portal))
+    text = card_text_sql(portal)
     cols.update(
-        endereco=address(),
-        bairro=neighbourhood(),
-        imobiliaria=publisher(),
-        num_fotos=photo_count(),
-        fotos=photo_list(),
-        url=listing_url(),
-        wsp=whatsapp(),
+        endereco=address_sql(portal),
+        bairro=neighbourhood_sql(portal),
+        imobiliaria=publisher_sql(portal),
+        url=listing_url_sql(portal),
         titulo=text["titulo"],
         descricao=text["descricao"],
-        card_points=text["card_points"],
     )
+    if portal == A:
+        cols.update(features_a_sql())
+        cols.update(num_fotos=photo_count_sql(), fotos=photo_list_sql(), wsp=whatsapp_sql(portal),
+                    card_points=text["card_points"])
+    else:
+        cols.update(features_z_sql())
+        cols.update(desconto_aluguel=text["desconto_aluguel"], destaque=text["destaque"])
     return cols
 
 
-def all_fields_z() -> dict[str, Column]:
-    cols = dict(rent_fields())
-    cols.update(features_z())
-    text = card_text()
-    cols.update(
-        endereco=address(),
-        bairro=neighbourhood(),
-        imobiliaria=publisher(),
-        url=listing_url(),
-        titulo=text["titulo"],
-        descricao=text["descricao"],
-        desconto_aluguel=text["desconto_aluguel"],
-        destaque=text["destaque"],
-    )
-    return cols
+def select_sql(cols: dict[str, str]) -> list[str]:
+    """``selectExpr`` arguments for a dictionary of named SQL rules."""
+    return [f"{expr} AS `{name}`" for name, expr in cols.items()]
+
+
+# ---------------------------------------------------------------- Column forms (both portals)
+
+
+def _both(fn) -> str:
+    return f"CASE WHEN base = {lit(A)} THEN {fn(A)} ELSE {fn(Z)} END"
+
+
+def rent_fields() -> dict[str, Column]:
+    return {n: F.expr(_both(lambda p, n=n: rent_fields_sql(p)[n])) for n in rent_fields_sql(A)}
+
+
+def total_rent(**kw) -> Column:
+    return F.expr(total_rent_sql(**kw))
+
+
+def features_a() -> dict[str, Column]:
+    return {n: F.expr(e) for n, e in features_a_sql().items()}
+
+
+def features_z() -> dict[str, Column]:
+    return {n: F.expr(e) for n, e in features_z_sql().items()}
+
+
+def address() -> Column:
+    return F.expr(_both(address_sql))
+
+
+def neighbourhood() -> Column:
+    return F.expr(_both(neighbourhood_sql))
+
+
+def publisher() -> Column:
+    return F.expr(_both(publisher_sql))
+
+
+def photo_count() -> Column:
+    return F.expr(photo_count_sql())
+
+
+def photo_list() -> Column:
+    return F.expr(photo_list_sql())
+
+
+def listing_url() -> Column:
+    return F.expr(_both(listing_url_sql))
+
+
+def whatsapp() -> Column:
+    return F.expr(_both(whatsapp_sql))
+
+
+def card_text() -> dict[str, Column]:
+    return {n: F.expr(_both(lambda p, n=n: card_text_sql(p)[n])) for n in card_text_sql(A)}

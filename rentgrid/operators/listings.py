@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from rentgrid import schemas
 from rentgrid.config import MISSING, NO_DISTANCE, PORTAL_A, PORTAL_Z
 from rentgrid.functions.geodesic import landmark_columns, with_landmark_distances
+from rentgrid.functions.sqltext import lit
 from rentgrid.functions.text import normalize_name
 from rentgrid.operators import fields
 from rentgrid.operators.gazetteer import with_province
@@ -39,13 +40,11 @@ def keep_first(df: DataFrame, key: list, order: list) -> DataFrame:
 
 def _typed_cards(cards: DataFrame, portal: str) -> DataFrame:
     """Cards of one portal with typed fields and the page's columns."""
-    own = cards.where(F.col("base") == portal)
-    own = own.where(~F.col("id").eqNullSafe(MISSING))
-    own = own.withColumnsRenamed({"url": "src_url", "fetched_at": "src_fetched_at"})
-    cols = fields.all_fields_a() if portal == PORTAL_A.base else fields.all_fields_z()
-    keep = ["id", "base", "tipo_imovel", "cidade", "data", "ano", "mes", "dia", *SOURCE_COLUMNS]
-    typed = own.select(*keep, *[c.alias(n) for n, c in cols.items()])
-    return typed.withColumn("valor_total_aluguel", fields.total_rent())
+    own = cards.where(f"base = {lit(portal)} AND NOT (id <=> {lit(MISSING)})")
+    keep = ["id", "base", "tipo_imovel", "cidade", "data", "ano", "mes", "dia",
+            "fetched_at AS src_fetched_at", "url AS src_url", "card_pos"]
+    typed = own.selectExpr(*keep, *fields.select_sql(fields.all_fields_sql(portal)))
+    return typed.selectExpr("*", f"{fields.total_rent_sql()} AS valor_total_aluguel")
 
 
 def bronze_a(cards: DataFrame, gazetteer: DataFrame) -> DataFrame:
