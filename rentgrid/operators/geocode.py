@@ -17,21 +17,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentgrid.config import COUNTRY, MISSING
-from rentgrid.functions.text import fold_ascii
+from rentgrid.functions.sqltext import fold_ascii as fold_ascii_sql
+from rentgrid.functions.sqltext import lit
 
 
-def _blank_missing(c: Column) -> Column:
-    return F.when(c.isNull() | (F.lower(c) == MISSING.lower()), F.lit("")).otherwise(c)
+def _blank_missing_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR lower({c}) = {lit(MISSING.lower())} THEN '' ELSE {c} END"
 
 
-def geocode_query(endereco="endereco", bairro="bairro", cidade="cidade", estado="estado",
-                  country: str = COUNTRY) -> Column:
+def geocode_query_sql(endereco="endereco", bairro="bairro", cidade="cidade", estado="estado",
+                      country: str = COUNTRY) -> str:
     """``address,neighbourhood,city,province,country`` with missing parts blank,
     the city folded to ASCII lower case, and ',,' replaced by ',' in one pass."""
-    e, b, c, s = (F.col(x) if isinstance(x, str) else x for x in (endereco, bairro, cidade, estado))
-    city = F.lower(fold_ascii(_blank_missing(c)))
-    joined = F.concat_ws(",", _blank_missing(e), _blank_missing(b), city, F.coalesce(s, F.lit("")), F.lit(country))
-    return F.replace(joined, F.lit(",,"), F.lit(","))
+    city = f"lower({fold_ascii_sql(_blank_missing_sql(cidade))})"
+    joined = (f"concat_ws(',', {_blank_missing_sql(endereco)}, {_blank_missing_sql(bairro)}, {city}, "
+              f"coalesce({estado}, ''), {lit(country)})")
+    return f"replace({joined}, ',,', ',')"
+
+
+def geocode_query(endereco="endereco", bairro="bairro", cidade="cidade", estado="estado",
+                  country: str = COUNTRY) -> Column:
+    return F.expr(geocode_query_sql(endereco, bairro, cidade, estado, country))
 
 
 def address_book_upsert(address_book: DataFrame) -> DataFrame:

@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 
 from rentgrid import schemas
 from rentgrid.config import MISSING, NO_DISTANCE, PORTAL_A, PORTAL_Z
-from rentgrid.functions.geodesic import landmark_columns, with_landmark_distances
+from rentgrid.functions.geodesic import landmark_columns, landmark_distances
 from rentgrid.functions.sqltext import lit
-from rentgrid.functions.text import normalize_name
+from rentgrid.functions.sqltext import normalize_name as normalize_name_sql
 from rentgrid.operators import fields
 from rentgrid.operators.gazetteer import with_province
-from rentgrid.operators.geocode import address_book_upsert, attach_coordinates, geocode_query
-from rentgrid.operators.pages import capture_date
+from rentgrid.operators.geocode import address_book_upsert, attach_coordinates, geocode_query_sql
 
 # Columns carried with bronze rows to order keep-first choices.
 SOURCE_COLUMNS = ["src_fetched_at", "src_url", "card_pos"]
@@ -38,6 +37,17 @@ def keep_first(df: DataFrame, key: list, order: list) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def keep_first_sql(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """``keep_first`` with key and order given as SQL text; leaves ``_rn`` (always 1)
+    for the caller's final projection to drop."""
+    rn = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}) AS _rn"
+    return df.selectExpr("*", rn).where("_rn = 1")
+
+
+CAPTURE_DATE_SQL = "to_date(substr(data, 1, 10))"
+SOURCE_ORDER = ["src_fetched_at", "src_url", "card_pos"]
+
+
 def _typed_cards(cards: DataFrame, portal: str) -> DataFrame:
     """Cards of one portal with typed fields and the page's columns."""
     own = cards.where(f"base = {lit(portal)} AND NOT (id <=> {lit(MISSING)})")
@@ -50,11 +60,7 @@ def _typed_cards(cards: DataFrame, portal: str) -> DataFrame:
 def bronze_a(cards: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Portal A bronze: first row per capture day, id, type and address."""
     typed = with_province(_typed_cards(cards, PORTAL_A.base), gazetteer)
-    first = keep_first(
-        typed,
-        [capture_date(), "id", "tipo_imovel", "endereco"],
-        [F.col(c).asc() for c in SOURCE_COLUMNS],
-    )
+    first = keep_first_sql(typed, [CAPTURE_DATE_SQL, "id", "tipo_imovel", "endereco"], SOURCE_ORDER)
     return first.select(*schemas.BRONZE_A_COLUMNS, *SOURCE_COLUMNS)
 
 
@@ -65,7 +71,7 @@ def bronze_z(cards: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 
 def with_geo_query(bronze: DataFrame) -> DataFrame:
-    return bronze.withColumn("geo_query", geocode_query())
+    return bronze.selectExpr("*", f"{geocode_query_sql()} AS geo_query")
 
 
 def silver(bronze: DataFrame, address_book: DataFrame, answers: DataFrame | None = None) -> DataFrame:
@@ -77,26 +83,20 @@ def silver(bronze: DataFrame, address_book: DataFrame, answers: DataFrame | None
     Distances are computed after deduplication, on the rows that are kept.
     """
     portal_cols = [c for c in bronze.columns if c not in SOURCE_COLUMNS]
-    rows = with_geo_query(bronze.where(F.col("id").isNotNull()))
+    rows = bronze.where("id IS NOT NULL").selectExpr("*", f"{geocode_query_sql()} AS geo_query")
     current = answers if answers is not None else address_book_upsert(address_book)
     located = attach_coordinates(rows, current)
-    first = keep_first(
-        located,
-        [capture_date(), "id", "cidade", "tipo_imovel", "endereco"],
-        [F.col(c).asc() for c in SOURCE_COLUMNS],
-    )
-    lat, lon = F.col("latitude"), F.col("longitude")
-    enriched = with_landmark_distances(first)
-    both = lat.isNotNull() & lon.isNotNull()
-    dist = {n: F.when(both, F.col(n)).otherwise(F.lit(NO_DISTANCE)) for n in landmark_columns()}
-    out = enriched.withColumns(
-        {
-            "coordenadas": F.array(lat, lon),
-            "bairro": normalize_name("bairro"),
-            **dist,
-        }
-    )
-    return out.select(*portal_cols, *schemas.GEO_COLUMNS, *SOURCE_COLUMNS)
+    first = keep_first_sql(located, [CAPTURE_DATE_SQL, "id", "cidade", "tipo_imovel", "endereco"], SOURCE_ORDER)
+    with_d = first.select("*", landmark_distances(F.col("latitude"), F.col("longitude")).alias("_d"))
+    both = "latitude IS NOT NULL AND longitude IS NOT NULL"
+    exprs = {c: f"`{c}`" for c in portal_cols}
+    exprs["bairro"] = normalize_name_sql("bairro")
+    exprs.update(latitude="latitude", longitude="longitude", coordenadas="array(latitude, longitude)")
+    for n in landmark_columns():
+        exprs[n] = f"CASE WHEN {both} THEN _d.{n} ELSE {NO_DISTANCE!r}D END"
+    exprs.update({c: c for c in SOURCE_COLUMNS})
+    order = [*portal_cols, *schemas.GEO_COLUMNS, *SOURCE_COLUMNS]
+    return with_d.selectExpr(*[f"{exprs[c]} AS `{c}`" for c in order])
 
 
 def public(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -17,31 +17,56 @@ from pyspark.sql import functions as F
 from rentgrid import schemas
 from rentgrid.config import CARDS_PER_PAGE, LOCAL_TZ, MISSING, PORTAL_A, PORTAL_Z, PORTALS
 from rentgrid.functions.html_cards import CARD_FIELDS, read_page
-from rentgrid.functions.text import digits_number, strip
+from rentgrid.functions.sqltext import digits_number as digits_number_sql
+from rentgrid.functions.sqltext import lit
+from rentgrid.functions.text import strip
 
 # ---------------------------------------------------------------- URLs
 
 
-def _portal_when(fn) -> Column:
-    """``CASE`` over portals: ``fn(portal)`` gives (condition, value)."""
-    out = None
-    for portal in PORTALS.values():
-        cond, value = fn(portal)
-        out = F.when(cond, value) if out is None else out.when(cond, value)
-    return out
+def _case(pairs) -> str:
+    """SQL ``CASE`` over portals from (condition, value) text pairs."""
+    return "CASE " + " ".join(f"WHEN {c} THEN {v}" for c, v in pairs) + " END"
 
 
-def url_base(url="url") -> Column:
+def url_base_sql(url: str = "url") -> str:
     """Portal whose URL pattern the URL matches; NULL for unrecognised URLs."""
-    u = F.col(url) if isinstance(url, str) else url
-    return _portal_when(lambda p: (u.rlike(p.url_pattern), F.lit(p.base)))
+    return _case((f"{url} RLIKE {lit(p.url_pattern)}", lit(p.base)) for p in PORTALS.values())
 
 
-def host_base(url="url") -> Column:
+def host_base_sql(url: str = "url") -> str:
     """Portal by URL host alone (recognised pattern or not)."""
-    u = F.col(url) if isinstance(url, str) else url
-    host = F.regexp_extract(u, r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#:]*)", 1)
-    return _portal_when(lambda p: (host == F.lit(p.origin.split("://", 1)[1]), F.lit(p.base)))
+    host = f"regexp_extract({url}, {lit(r'^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)')}, 1)"
+    return _case((f"{host} = {lit(p.origin.split('://', 1)[1])}", lit(p.base)) for p in PORTALS.values())
+
+
+def url_parts_sql(url: str = "url") -> dict[str, str]:
+    """``base``, ``tipo_imovel``, ``cidade`` and ``page`` of a URL as SQL text."""
+    def group(n):
+        return _case((f"{url} RLIKE {lit(p.url_pattern)}", f"regexp_extract({url}, {lit(p.url_pattern)}, {n})")
+                     for p in PORTALS.values())
+
+    def page_of(p):
+        rest = f"regexp_extract({url}, {lit(p.url_pattern)}, 3)"
+        number = f"try_cast(regexp_extract({rest}, 'pagina-([0-9]+)', 1) AS INT)"
+        if p.first_page is not None:
+            number = f"coalesce({number}, {p.first_page})"
+        return f"{url} RLIKE {lit(p.url_pattern)}", number
+
+    return {
+        "base": url_base_sql(url),
+        "tipo_imovel": group(1),
+        "cidade": group(2),
+        "page": _case(page_of(p) for p in PORTALS.values()),
+    }
+
+
+def url_base(url="url") -> Column:
+    return F.expr(url_base_sql(url))
+
+
+def host_base(url="url") -> Column:
+    return F.expr(host_base_sql(url))
 
 
 def with_url_parts(df: DataFrame, url: str = "url") -> DataFrame:
@@ -49,25 +74,9 @@ def with_url_parts(df: DataFrame, url: str = "url") -> DataFrame:
 
     Unrecognised URLs get NULL in all four; callers drop them.
     """
-    u = F.col(url)
-
-    def group(n):
-        return _portal_when(lambda p: (u.rlike(p.url_pattern), F.regexp_extract(u, p.url_pattern, n)))
-
-    def page_of(p):
-        rest = F.regexp_extract(u, p.url_pattern, 3)
-        number = F.regexp_extract(rest, "pagina-([0-9]+)", 1).try_cast("int")
-        if p.first_page is not None:
-            number = F.coalesce(number, F.lit(p.first_page))
-        return u.rlike(p.url_pattern), number
-
-    return df.select(
-        "*",
-        url_base(u).alias("base"),
-        group(1).alias("tipo_imovel"),
-        group(2).alias("cidade"),
-        _portal_when(page_of).alias("page"),
-    )
+    parts = url_parts_sql(url)
+    keep = [f"`{c}`" for c in df.columns if c not in parts]
+    return df.selectExpr(*keep, *[f"{e} AS {n}" for n, e in parts.items()])
 
 
 def url_parts(snapshots: DataFrame) -> DataFrame:
@@ -80,31 +89,48 @@ def url_parts(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def page_url_sql(base: str, tipo: str, cidade: str, page: str) -> str:
+    """Result-page URL of a portal search as SQL text."""
+    return _case((f"{base} = {lit(p.base)}", f"format_string({lit(p.page_url)}, {tipo}, {cidade}, {page})")
+                 for p in PORTALS.values())
+
+
 def page_url(base: Column, tipo: Column, cidade: Column, page: Column) -> Column:
     """Result-page URL of a portal search."""
-    return _portal_when(
-        lambda p: (base == F.lit(p.base), F.format_string(p.page_url, tipo, cidade, page))
-    )
+    out = None
+    for p in PORTALS.values():
+        value = F.format_string(p.page_url, tipo, cidade, page)
+        out = F.when(base == F.lit(p.base), value) if out is None else out.when(base == F.lit(p.base), value)
+    return out
 
 
 # ---------------------------------------------------------------- capture stamps
 
 
-def local_time(ts="fetched_at") -> Column:
+def local_time_sql(ts: str = "fetched_at") -> str:
     """The instant as wall-clock time of the portals' zone (TIMESTAMP_NTZ)."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    return F.convert_timezone(None, F.lit(LOCAL_TZ), t)
+    return f"convert_timezone({lit(LOCAL_TZ)}, {ts})"
 
 
-def capture_stamp_columns(ts="fetched_at") -> list[Column]:
+def local_time(ts="fetched_at") -> Column:
+    if isinstance(ts, str):
+        return F.expr(local_time_sql(ts))
+    return F.convert_timezone(None, F.lit(LOCAL_TZ), ts)
+
+
+def capture_stamp_sql(ts: str = "fetched_at") -> dict[str, str]:
     """``data`` (yyyy-MM-dd HH:mm:ss, fractions dropped), ``ano``, ``mes``, ``dia``."""
-    local = local_time(ts)
-    return [
-        F.date_format(local, "yyyy-MM-dd HH:mm:ss").alias("data"),
-        F.year(local).cast("string").alias("ano"),
-        F.month(local).cast("string").alias("mes"),
-        F.dayofmonth(local).cast("string").alias("dia"),
-    ]
+    local = local_time_sql(ts)
+    return {
+        "data": f"date_format({local}, 'yyyy-MM-dd HH:mm:ss')",
+        "ano": f"CAST(year({local}) AS STRING)",
+        "mes": f"CAST(month({local}) AS STRING)",
+        "dia": f"CAST(dayofmonth({local}) AS STRING)",
+    }
+
+
+def capture_stamp_columns(ts="fetched_at") -> list[Column]:
+    return [F.expr(e).alias(n) for n, e in capture_stamp_sql(ts).items()]
 
 
 def capture_date(data="data") -> Column:
@@ -141,19 +167,27 @@ def captured_between(snapshots: DataFrame, first_day: date, last_day: date | Non
 # ---------------------------------------------------------------- counts
 
 
-def result_count(header_text="header_text") -> Column:
+def result_count_sql(header_text: str = "header_text") -> str:
     """Every digit of the results header as one number; 0.0 without header or digits."""
-    h = F.col(header_text) if isinstance(header_text, str) else header_text
-    return F.coalesce(F.when(h.isNotNull(), digits_number(h)), F.lit(0.0))
+    return digits_number_sql(header_text)
 
 
-def page_count(base="base", imoveis="imoveis") -> Column:
+def result_count(header_text="header_text") -> Column:
+    return F.expr(result_count_sql(header_text))
+
+
+def page_count_sql(base: str = "base", imoveis: str = "imoveis") -> str:
     """Estimated result pages: A ``bround(n/20 + 2)``; Z ``floor(n/20) + 1`` if n > 0 else 0."""
-    b = F.col(base) if isinstance(base, str) else base
-    n = F.col(imoveis) if isinstance(imoveis, str) else imoveis
-    a_rule = F.bround(n / CARDS_PER_PAGE + 2, 0)
-    z_rule = F.when(n > 0, F.floor(n / CARDS_PER_PAGE) + 1).otherwise(F.lit(0)).cast("double")
-    return F.when(b == PORTAL_A.base, a_rule).when(b == PORTAL_Z.base, z_rule)
+    n = imoveis
+    return (
+        f"CASE WHEN {base} = {lit(PORTAL_A.base)} THEN bround({n} / {CARDS_PER_PAGE} + 2, 0) "
+        f"WHEN {base} = {lit(PORTAL_Z.base)} THEN CAST(CASE WHEN {n} > 0 THEN floor({n} / {CARDS_PER_PAGE}) + 1 "
+        f"ELSE 0 END AS DOUBLE) END"
+    )
+
+
+def page_count(base="base", imoveis="imoveis") -> Column:
+    return F.expr(page_count_sql(base, imoveis))
 
 
 # ---------------------------------------------------------------- reading pages
@@ -236,21 +270,23 @@ def read_pages(
 
 def page_layer(parsed: DataFrame) -> DataFrame:
     """The page layer from read pages: portal, type, city, counts and capture stamp."""
-    df = with_url_parts(parsed.drop("base"))
-    df = df.withColumn("imoveis", result_count())
-    return df.select(
-        "cidade",
-        "tipo_imovel",
-        "imoveis",
+    parts = url_parts_sql("url")
+    df = parsed.selectExpr(
+        f"{parts['cidade']} AS cidade",
+        f"{parts['tipo_imovel']} AS tipo_imovel",
+        f"{result_count_sql()} AS imoveis",
         "base",
         "url",
-        F.col("status").alias("status_code"),
+        "status AS status_code",
         "html",
-        *capture_stamp_columns(),
-        page_count().alias("paginas"),
+        *[f"{e} AS {n}" for n, e in capture_stamp_sql().items()],
         "fetched_at",
         "cards",
     )
+    return df.selectExpr(
+        *[c for c in df.columns if c not in ("fetched_at", "cards")],
+        f"{page_count_sql()} AS paginas", "fetched_at", "cards",
+    )
 
 
 def page_table(snapshots: DataFrame) -> DataFrame:
