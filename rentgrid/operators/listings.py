@@ -80,13 +80,15 @@ def silver(bronze: DataFrame, address_book: DataFrame, answers: DataFrame | None
     are present), normalised neighbourhood; then the first row per capture
     day, id, city, type and address.
 
-    Distances are computed after deduplication, on the rows that are kept.
+    Deduplication comes first (it does not depend on coordinates), so the
+    address-book join and the distance solver only see the rows that are kept.
     """
     portal_cols = [c for c in bronze.columns if c not in SOURCE_COLUMNS]
-    rows = bronze.where("id IS NOT NULL").selectExpr("*", f"{geocode_query_sql()} AS geo_query")
+    rows = bronze.where("id IS NOT NULL")
+    kept = keep_first_sql(rows, [CAPTURE_DATE_SQL, "id", "cidade", "tipo_imovel", "endereco"], SOURCE_ORDER)
+    kept = kept.selectExpr("*", f"{geocode_query_sql()} AS geo_query")
     current = answers if answers is not None else address_book_upsert(address_book)
-    located = attach_coordinates(rows, current)
-    first = keep_first_sql(located, [CAPTURE_DATE_SQL, "id", "cidade", "tipo_imovel", "endereco"], SOURCE_ORDER)
+    first = attach_coordinates(kept, current)
     with_d = first.select("*", landmark_distances(F.col("latitude"), F.col("longitude")).alias("_d"))
     both = "latitude IS NOT NULL AND longitude IS NOT NULL"
     exprs = {c: f"`{c}`" for c in portal_cols}
