@@ -7,6 +7,8 @@ use ``AS_OF`` and read only that day's pages.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from rentgrid.operators.listings import union_common
 from rentgrid.plans.pipeline import AS_OF, ListingPipeline, current_pipeline
 from rentgrid.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 def _card_key():
     return ["url", "fetched_at", "base", F.col("card_pos").cast("int").alias("card_pos")]
 
@@ -147,7 +151,10 @@ def provinces_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def municipalities_load(spark: SparkSession, folder: str) -> DataFrame:
-    return GZ.municipalities_load(Tables(spark, folder).municipality_feed).drop("pos")
+    feed = Tables(spark, folder).municipality_feed
+    empty = GZ.empty_municipality_responses(feed).count()
+    log.info("latest municipality responses without rows: %d", empty)
+    return GZ.municipalities_load(feed).drop("pos")
 
 
 def departments_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,6 +283,7 @@ def proximity_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def _search_results(spark, folder):
     p = _current(spark, folder)
+    S.report_search_errors(p.tables.search_requests)
     return p, S.search_listings(p.unified, p.tables.search_requests)
 
 

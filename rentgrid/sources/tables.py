@@ -58,8 +58,12 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._frames = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_SCHEMAS:
-            return read_table(self.spark, self.folder, name)
+            frames = self.__dict__.setdefault("_frames", {})
+            if name not in frames:
+                frames[name] = read_table(self.spark, self.folder, name)
+            return frames[name]
         raise AttributeError(name)
