@@ -13,6 +13,7 @@ from zoneinfo import ZoneInfo
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentgrid import schemas
 from rentgrid.config import CARDS_PER_PAGE, LOCAL_TZ, MISSING, PORTAL_A, PORTAL_Z, PORTALS
@@ -208,7 +209,7 @@ _CARD_ARROW = pa.struct(
 )
 
 
-def _reader(with_cards: bool, keep_html: bool):
+def _reader(with_cards: bool, keep_html: bool, with_key: bool = False):
     def read_batches(batches):
         for batch in batches:
             cols = batch.to_pydict()
@@ -231,6 +232,8 @@ def _reader(with_cards: bool, keep_html: bool):
                 "header_text": pa.array(headers, pa.string()),
                 "cards": pa.array(cards, pa.list_(_CARD_ARROW)),
             }
+            if with_key:
+                out["html_key"] = batch.column("html_key")
             yield pa.RecordBatch.from_pydict(out)
 
     return read_batches
@@ -268,6 +271,22 @@ def read_pages(
     )
 
 
+def read_distinct_pages(snapshots: DataFrame) -> DataFrame:
+    """Read pages, then drop repeated snapshots (markup not kept).
+
+    Identical snapshot rows give identical located cards, so repeats are
+    dropped after reading, keyed by URL, status, fetch instant and a digest of
+    the markup: the shuffle then carries located text instead of whole pages,
+    and the reading itself stays a narrow, shuffle-free stage.
+    """
+    pages = snapshots.where("html IS NOT NULL").selectExpr(
+        "url", "html", "status", "fetched_at", f"{url_base_sql()} AS base", "sha2(html, 256) AS html_key"
+    ).where("base IS NOT NULL")
+    schema = T.StructType(list(schemas.PARSED_PAGE.fields) + [T.StructField("html_key", T.StringType())])
+    parsed = pages.mapInArrow(_reader(True, False, with_key=True), schema)
+    return parsed.distinct().drop("html_key")
+
+
 def page_layer(parsed: DataFrame) -> DataFrame:
     """The page layer from read pages: portal, type, city, counts and capture stamp."""
     parts = url_parts_sql("url")

@@ -115,14 +115,18 @@ class ListingPipeline:
         host = PORTALS[base].origin.split("://", 1)[1]
         url = F.col("url")
         snaps = self.snapshots.where(url.startswith(f"https://{host}/") | url.startswith(f"http://{host}/"))
-        snaps = P.distinct_snapshots(snaps).where(P.url_base() == base)
+        snaps = snaps.where(P.url_base() == base)
         if self.pairs is not None:
             keyed = P.with_url_parts(snaps).drop("page")
             wanted = F.broadcast(self.pairs.select("base", "cidade", "tipo_imovel").distinct())
             snaps = keyed.join(wanted, ["base", "cidade", "tipo_imovel"], "left_semi").select(
                 "url", "html", "status", "fetched_at"
             )
-        return P.page_layer(P.read_pages(snaps, with_cards=True, keep_html=self.keep_html, dedup=False))
+        if self.keep_html:
+            parsed = P.read_pages(P.distinct_snapshots(snaps), with_cards=True, keep_html=True, dedup=False)
+        else:
+            parsed = P.read_distinct_pages(snaps)
+        return P.page_layer(parsed)
 
     @cached_property
     def pages(self) -> DataFrame:
