@@ -271,6 +271,19 @@ def read_pages(
     )
 
 
+def spread_small_input(pages: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before the CPU-heavy page reading.
+
+    Reading parallelism otherwise equals the number of input splits; a large
+    input has far more splits than cores and is left as it is (no shuffle of
+    markup), while a few-file input is redistributed round-robin.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def read_distinct_pages(snapshots: DataFrame) -> DataFrame:
     """Read pages, then drop repeated snapshots (markup not kept).
 
@@ -282,6 +295,7 @@ def read_distinct_pages(snapshots: DataFrame) -> DataFrame:
     pages = snapshots.where("html IS NOT NULL").selectExpr(
         "url", "html", "status", "fetched_at", f"{url_base_sql()} AS base", "sha2(html, 256) AS html_key"
     ).where("base IS NOT NULL")
+    pages = spread_small_input(pages)
     schema = T.StructType(list(schemas.PARSED_PAGE.fields) + [T.StructField("html_key", T.StringType())])
     parsed = pages.mapInArrow(_reader(True, False, with_key=True), schema)
     return parsed.distinct().drop("html_key")
