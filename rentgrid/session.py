@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on. Times are compared as instants, so the session
 # zone is pinned; AQE re-plans joins and shuffles from runtime sizes and splits
@@ -54,7 +54,7 @@ def work_root(spark: SparkSession) -> str:
     """
     root = _checkpoint_dir(spark)
     if root:
-        return root[len("file:"):].rstrip("/") if root.startswith("file:/") else root.rstrip("/")
+        return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
@@ -66,11 +66,20 @@ def work_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder below the working root for one run of a job."""
-    path = f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unused folder name below the working root; the first write there makes it."""
+    return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared working folder and read it back.
+
+    This cuts lineage: a lost executor rereads the files instead of computing
+    the steps before them again, and later joins see the table's true size.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
