@@ -30,7 +30,7 @@ NARROW_PATTERN = (
     rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 WIDE = re.compile("[\u0250-\U0010ffff]")
 #: Matches whose ids a task keeps; longer matches are rare and are not kept.
-CACHED_MATCHES = 400_000
+CACHED_MATCHES = 250_000
 CACHED_LENGTH = 48
 TEXTS_AT_ONCE = 256
 

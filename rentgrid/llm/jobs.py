@@ -20,6 +20,7 @@ from rentgrid.llm import (
     mixing,
     simhash,
     toxicity,
+    wrappers,
 )
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -95,3 +96,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
                         language_spans.language(docs["text"], model).alias("found"))
     return found.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score AS score",
                             "size(found.spans) AS n_spans")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every stored web page."""
+    return wrappers.main_texts(_table(spark, folder, "pages")).selectExpr("*", "cast(length(text) as long) AS n_chars")
