@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_A_BATCH = 500
+
 
 def build_session(master: str = "local[*]", app_name: str = "rentgrid", **conf) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
@@ -82,6 +85,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Make the package importable by Python workers, and hand them whole texts in small batches.
+
+    Spark's own 10,000 rows a batch would hold up to gigabytes of long texts; a batch
+    size that was set by the user stays.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, TEXTS_A_BATCH)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers.
 
