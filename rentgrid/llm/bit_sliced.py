@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentgrid.session import ship_package, stored
+from rentgrid.session import prepare_for_texts, stored
 
 SCALE = 256
 #: Components that a block of the index holds at most, and queries that one task answers at once.
@@ -51,7 +51,7 @@ def _bitmaps(bits: np.ndarray) -> np.ndarray:
 
 def build_index(vectors: DataFrame) -> DataFrame:
     """One row for each block of vectors of one size, with the bitmaps of their components."""
-    ship_package(vectors.sparkSession)
+    prepare_for_texts(vectors.sparkSession)
     values = vectors.agg(F.sum(F.col("size").cast("long"))).first()[0] or 0
     blocks = -(-values // BLOCK_VALUES) or 1
 

@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+
+from rentgrid.llm.udfs import text_udf
 
 # Split pattern of the vocabulary: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -126,7 +127,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Token ids of each whole text, without special tokens; null counts as empty."""
     held = _shared(vocabulary)
 
-    @F.arrow_udf("array<int>")
+    @text_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = task_encoder(held.value)
         for texts in batches:
@@ -148,7 +149,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """
     held = _shared(vocabulary)
 
-    @F.arrow_udf("binary")
+    @text_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = held.value.tokens.__getitem__
         for lists in batches:
@@ -165,7 +166,7 @@ def char_offsets(ids: Column, vocabulary: Vocabulary) -> Column:
     """
     held = _shared(vocabulary)
 
-    @F.arrow_udf("array<int>")
+    @text_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = held.value.tokens
         for lists in batches:

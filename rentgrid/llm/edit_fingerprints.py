@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.llm.linking import close_links, components
-from rentgrid.session import ship_package, stored
+from rentgrid.llm.udfs import text_udf
+from rentgrid.session import prepare_for_texts, stored
 
 SLOTS = 128
 WALKS = 2
@@ -106,7 +107,7 @@ def fingerprint(text: Column) -> Column:
     Equal texts have equal fingerprints; null counts as empty, whose fingerprint is 0.
     """
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             rows = [row.tobytes().hex() for held in in_parts((t.as_py() or "" for t in texts), len)
@@ -181,7 +182,7 @@ def edit_report(docs: DataFrame) -> DataFrame:
     Null texts count as empty. Rows of one ``doc_id`` follow each other in the order of
     their texts; a single row is its own next. An empty table returns no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     order = (F.desc("doc_id"), F.asc("text"))
     kind = pa.schema([
         ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),

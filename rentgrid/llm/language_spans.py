@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.llm.samples import about_rows_each
-from rentgrid.session import ship_package
+from rentgrid.llm.udfs import text_udf
+from rentgrid.session import prepare_for_texts
 
 ROWS_PER_LANGUAGE = 2000
 SWITCH_PENALTY = 16.0
@@ -98,7 +99,7 @@ def learn(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Langua
     Rows with a null ``text`` or ``lang`` teach nothing. With no such row left the
     model has no language and every text is ``und``.
     """
-    ship_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     chosen = about_rows_each(docs.select("doc_id", "text", "lang").where("text IS NOT NULL"),
                              "lang", rows_per_language)
 
@@ -186,7 +187,7 @@ def language(text: Column, model: LanguageModel, switch_penalty: float = SWITCH_
     language with a score near one over their number.
     """
 
-    @F.arrow_udf(SPANS)
+    @text_udf(SPANS)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(
             pa.struct({"lang": pa.string(), "first_word": pa.int32(), "words": pa.int32()}))})

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from rentgrid.llm.license_templates import TEMPLATES
+from rentgrid.llm.udfs import text_udf
 
 #: Wordings that are counted wherever their words stand in a row.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -138,7 +138,7 @@ def licenses(text: Column, phrases: Mapping[str, str] | None = None,
                       ("last_word", pa.int64()), ("base_labels", pa.string()), ("labels", pa.string()),
                       ("score", pa.float64())])
 
-    @F.arrow_udf(RESULT)
+    @text_udf(RESULT)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array([scan_text(t.as_py(), spelled, automata) for t in texts], kind)

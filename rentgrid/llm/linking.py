@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentgrid.session import ship_package, stored
+from rentgrid.session import prepare_for_texts, stored
 
 CHUNK_ROWS = 16384
 
@@ -76,7 +76,7 @@ def close_links(keyed: DataFrame, codes: DataFrame, close: Close, chunk_rows: in
     ``node`` with its ``code`` (binary, all of one length). Not every close pair
     is returned, but every close pair is connected through returned links.
     """
-    ship_package(keyed.sparkSession)
+    prepare_for_texts(keyed.sparkSession)
     shared = stored(
         keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
         .selectExpr("key", f"cast(ceil(n / {int(chunk_rows)}) as int) AS chunks"),

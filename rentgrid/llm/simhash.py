@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.llm.linking import close_links, components
-from rentgrid.session import ship_package, stored
+from rentgrid.llm.udfs import text_udf
+from rentgrid.session import prepare_for_texts, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -52,7 +53,7 @@ def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """Fingerprint of each text as a signed long; a null or wordless text has 0."""
 
-    @F.arrow_udf("long")
+    @text_udf("long")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
@@ -92,7 +93,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     if not max_bits < blocks <= 64:
         raise ValueError("blocks must exceed max_bits")
-    ship_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     prints = stored(docs.select("doc_id", fingerprint(docs["text"], shingle_words).alias("fp")), "simhash")
     nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "simhash-nodes")
     known = nodes.where("node IS NOT NULL")

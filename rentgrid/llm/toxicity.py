@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.llm.samples import about_rows_each
-from rentgrid.session import ship_package, stored
+from rentgrid.llm.udfs import text_udf
+from rentgrid.session import prepare_for_texts, stored
 
 SAMPLE_ROWS = 4000
 VOCABULARY = 1024
@@ -131,7 +132,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
     Labels other than 1 only serve to estimate the toxic share. With no toxic text to
     learn from, every score is near 0. Null texts and null labels are left out.
     """
-    ship_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = marks.agg(F.avg(F.expr("if(toxic = 1, 1.0D, 0.0D)"))).first()[0] or 0.0
     toxic = marks.where("toxic = 1").select("doc_id", F.lit("toxic").alias("part"))
@@ -152,7 +153,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
         .orderBy(F.desc("in_toxic"), "feature").limit(vocabulary).collect())]
     column = {name: i for i, name in enumerate(names)}
 
-    @F.arrow_udf("map<int, float>")
+    @text_udf("map<int, float>")
     def rates(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
@@ -176,7 +177,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Score of each whole text, 0 to 1; higher is likelier toxic. Null counts as empty."""
 
-    @F.arrow_udf("double")
+    @text_udf("double")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _WordWeights(model.weights)
         for texts in batches:

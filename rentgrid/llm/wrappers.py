@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentgrid.session import ship_package, stored
+from rentgrid.llm.udfs import text_udf
+from rentgrid.session import prepare_for_texts, stored
 
 # Elements whose whole content is no main text.
 OUTSIDE = frozenset(
@@ -272,7 +273,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     markup, has an empty ``text``. Pages without a host are taken as one host's.
     Only wrappers are shuffled, a few for each host and task; pages are read in place.
     """
-    ship_package(pages.sparkSession)
+    prepare_for_texts(pages.sparkSession)
     own = pages.select("page_id", "url", "html", F.expr("coalesce(lower(try_parse_url(url, 'HOST')), '')").alias("host"))
     rules = stored(
         own.select("host", "html").mapInArrow(_infer, "host string, wrapper string")
@@ -280,7 +281,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
         "page-rules")
     size = rules.agg(F.sum(F.expr("octet_length(host) + octet_length(wrapper) + 64"))).first()[0] or 0
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def text(html: pa.Array, told: pa.Array) -> pa.Array:
         return pa.array([extract(h.as_py(), t.as_py()) for h, t in zip(html, told)], pa.string())
 
