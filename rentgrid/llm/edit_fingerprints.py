@@ -137,21 +137,21 @@ def _alike(many: np.ndarray, one: np.ndarray) -> np.ndarray:
 def near_copies(prints: DataFrame) -> DataFrame:
     """``fingerprint, group_id`` for each fingerprint in ``prints``.
 
-    ``prints`` has ``doc_id`` and ``fingerprint``. Fingerprints that agree in a whole
+    ``prints`` has ``doc_id`` and ``fingerprint``, its bytes. Fingerprints that agree in a whole
     band are compared; at a likeness of ``LEAST_LIKENESS`` they are linked. A group's
     id is the smallest ``doc_id`` that its links reach.
     """
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "edit-nodes")
     known = nodes.where("node IS NOT NULL")
-    width = 2 * SLOTS // BANDS
+    width = SLOTS // BANDS
     keyed = known.selectExpr(
         "node", f"explode(transform(sequence(0, {BANDS - 1}), "
                 f"b -> xxhash64(b, substr(fingerprint, b * {width} + 1, {width})))) AS key")
-    links = components(close_links(keyed, known.selectExpr("node", "unhex(fingerprint) AS code"), _alike))
+    links = components(close_links(keyed, known.selectExpr("node", "fingerprint AS code"), _alike))
     return nodes.join(links, "node", "left").selectExpr("fingerprint", "coalesce(component, node) AS group_id")
 
 
-REPORT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+REPORT = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
           "near_edited double, near_next double")
 ENDS = ", part int, tail boolean, text string"
 
@@ -165,8 +165,8 @@ def _compare(rows: list[tuple[int, str]]) -> Iterator[dict]:
     for n, new in enumerate(edited):
         yield {
             "doc_id": rows[n][0], "n_chars": len(texts[n]),
-            "edited_sha256": hashlib.sha256(new.encode("utf-8", "replace")).hexdigest(),
-            "fingerprint": own[n].tobytes().hex(), "edited_fingerprint": other[n].tobytes().hex(),
+            "edited_sha256": hashlib.sha256(new.encode("utf-8", "replace")).digest(),
+            "fingerprint": own[n].tobytes(), "edited_fingerprint": other[n].tobytes(),
             "near_edited": float(likeness(own[n], other[n])), "near_next": float(likeness(own[n], own[n + 1])),
         }
 
@@ -185,8 +185,8 @@ def edit_report(docs: DataFrame) -> DataFrame:
     prepare_for_texts(docs.sparkSession)
     order = (F.desc("doc_id"), F.asc("text"))
     kind = pa.schema([
-        ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
-        ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
+        ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.binary()), ("fingerprint", pa.binary()),
+        ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
         ("part", pa.int32()), ("tail", pa.bool_()), ("text", pa.string())])
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str]]:
@@ -225,5 +225,5 @@ def edit_report(docs: DataFrame) -> DataFrame:
     columns = [c.split()[0] for c in REPORT.split(", ")]
     rows = found.where("part IS NULL").select(columns).unionAll(
         ends.select("doc_id", "text").mapInArrow(between, REPORT + ENDS).select(columns))
-    rows = stored(rows, "edit-rows")
-    return rows.join(near_copies(rows), "fingerprint").select(*columns, "group_id")
+    return rows.join(near_copies(rows), "fingerprint").select(
+        *(F.lower(F.hex(c)).alias(c) if c.endswith(("fingerprint", "sha256")) else c for c in columns), "group_id")
