@@ -218,7 +218,7 @@ def edit_report(docs: DataFrame) -> DataFrame:
         if last:
             yield pa.RecordBatch.from_pylist(list(_compare([last, first])), kind)
 
-    ranged = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(*order)
+    ranged = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(F.desc("doc_id"))
     found = stored(ranged.sortWithinPartitions(*order).mapInArrow(inside, REPORT + ENDS), "edit-report")
     # Two rows for each range, whatever the number of documents.
     ends = found.where("part IS NOT NULL").repartition(1).sortWithinPartitions("part", "tail")
