@@ -67,17 +67,6 @@ VALUE_RANGES = (
 # Extra location choices offered besides gazetteer names.
 EXTRA_LOCATIONS = ("buenos-aires", "mendoza")
 
-# Property type slugs sold on each portal.
-TYPES_A = (
-    "campos casas cocheras departamentos fondos-de-comercio hoteles ph terrenos "
-    "galpones locales negocios-especiales oficinas quintas"
-).split()
-TYPES_Z = (
-    "campos casas cocheras departamentos fondos-de-comercio hoteles ph terrenos "
-    "bodegas-galpones bovedas-nichos-y-parcelas cama-nautica consultorios depositos "
-    "edificios locales-comerciales oficinas-comerciales quintas-vacacionales"
-).split()
-
 
 @dataclass(frozen=True)
 class Sel:

@@ -1,8 +1,8 @@
 """Locate listing cards and their raw field strings in a stored result page.
 
 This is the one place where page markup is read. It builds a small element
-tree with a regular-expression tokenizer (tolerant of unclosed tags, void
-elements and entities), finds the results header and the cards, and
+tree with the standard library's parser (tolerant of unclosed tags, stray
+quotes and entities), finds the results header and the cards, and
 returns *raw* strings and flags only. Every rule that turns those strings into
 typed values (digits, currencies, defaults, keywords) is a Spark column
 expression in :mod:`rentgrid.operators.fields`, so it runs in the JVM and is
@@ -11,8 +11,7 @@ testable without markup.
 
 from __future__ import annotations
 
-import re
-from html import unescape
+from html.parser import HTMLParser
 
 from rentgrid.config import Portal, Sel
 
@@ -38,119 +37,62 @@ class Node:
         self.end = None
 
 
-_TOKEN = re.compile(
-    r"<(?:"
-    r"/(?P<ename>[a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>"
-    r"|(?P<name>[a-zA-Z][^\t\n\r\f />\x00]*)(?P<attrs>[^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>"
-    r"|!--.*?(?:--!?>|\Z)"
-    r"|![^>]*>"
-    r"|\?[^>]*>"
-    r")",
-    re.S,
-)
-_ATTR = re.compile(
-    r"((?<=['\"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|\"[^\"]*\"|(?!['\"])[^>\s]*))?(?:\s|/(?!>))*"
-)
-_LEAD = re.compile(r"(?:\s|/(?!>))*")
-_RAW = {"script": re.compile(r"</script", re.I), "style": re.compile(r"</style", re.I)}
-
-
-def _attrs(text: str) -> dict:
-    """Attributes of a start tag (names lower-cased, values unquoted and decoded)."""
-    out = {}
-    k = _LEAD.match(text).end()
-    n = len(text)
-    match = _ATTR.match
-    while k < n:
-        m = match(text, k)
-        if not m:
-            break
-        name, rest, value = m.groups()
-        if not rest:
-            value = ""
-        elif value[:1] == "'" == value[-1:] or value[:1] == '"' == value[-1:]:
-            value = value[1:-1]
-        if value and "&" in value:
-            value = unescape(value)
-        out[name.lower()] = value
-        k = m.end()
-    return out
+class _TreeBuilder(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.elements = []
+        self.root = Node("#root", {}, None, self.elements, -1)
+        self.stack = [self.root]
+
+    def add(self, tag, attrs):
+        parent = self.stack[-1]
+        values = {name: value or "" for name, value in attrs}
+        node = Node(tag, values, parent, self.elements, len(self.elements))
+        self.elements.append(node)
+        parent.children.append(node)
+        return node
+
+    def handle_starttag(self, tag, attrs):
+        node = self.add(tag, attrs)
+        if tag in VOID_TAGS:
+            node.end = node.start + 1
+        else:
+            self.stack.append(node)
+
+    def handle_startendtag(self, tag, attrs):
+        self.add(tag, attrs).end = len(self.elements)
+
+    def handle_endtag(self, tag):
+        for depth in range(len(self.stack) - 1, 0, -1):
+            if self.stack[depth].tag == tag:
+                self.close_from(depth)
+                return
+
+    def handle_data(self, data):
+        siblings = self.stack[-1].children
+        if siblings and isinstance(siblings[-1], str):
+            siblings[-1] += data
+        else:
+            siblings.append(data)
+
+    def close_from(self, depth):
+        for node in self.stack[depth:]:
+            node.end = len(self.elements)
+        del self.stack[depth:]
 
 
 def parse_html(html: str) -> Node:
     """Element tree of a page.
 
-    Tags, attributes and entities follow the standard library parser's
-    tokenizing rules (quoted ``>`` inside attribute values, valueless and
-    unquoted attributes, raw text in scripts and styles, comments and
-    declarations skipped). An end tag closes the nearest open element of its
-    name and everything opened inside it; an end tag with no open element of
-    its name is ignored; elements still open at the end (a truncated page)
-    stay in the tree.
+    An end tag closes the nearest open element of its name and everything opened
+    inside it; an end tag with no open element of its name is ignored; elements
+    still open at the end (a truncated page) stay in the tree.
     """
-    elements = []
-    root = Node("#root", {}, None, elements, -1)
-    stack = [root]
-    top = root
-    pos = 0
-    n = len(html)
-    for m in _TOKEN.finditer(html):
-        start = m.start()
-        if start < pos:
-            continue
-        if start > pos:
-            t = html[pos:start]
-            if "&" in t:
-                t = unescape(t)
-            kids = top.children
-            if kids and kids[-1].__class__ is str:
-                kids[-1] += t
-            else:
-                kids.append(t)
-        pos = m.end()
-        ename, name, raw_attrs = m.group("ename", "name", "attrs")
-        if ename is not None:
-            tag = ename.lower()
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    end = len(elements)
-                    for node in stack[depth:]:
-                        node.end = end
-                    del stack[depth:]
-                    top = stack[-1]
-                    break
-            continue
-        if name is None:
-            continue
-        tag = name.lower()
-        node = Node(tag, _attrs(raw_attrs) if raw_attrs else {}, top, elements, len(elements))
-        elements.append(node)
-        top.children.append(node)
-        if tag in VOID_TAGS or raw_attrs.endswith("/"):
-            node.end = node.start + 1
-            continue
-        stack.append(node)
-        top = node
-        raw = _RAW.get(tag)
-        if raw is not None:
-            e = raw.search(html, pos)
-            stop = e.start() if e else n
-            if stop > pos:
-                node.children.append(html[pos:stop])
-            pos = stop
-    if pos < n:
-        t = html[pos:]
-        if "&" in t:
-            t = unescape(t)
-        kids = top.children
-        if kids and kids[-1].__class__ is str:
-            kids[-1] += t
-        else:
-            kids.append(t)
-    end = len(elements)
-    for node in stack:
-        node.end = end
-    return root
+    builder = _TreeBuilder()
+    builder.feed(html)
+    builder.close()
+    builder.close_from(0)
+    return builder.root
 
 
 def matches(node: Node, sel: Sel) -> bool:

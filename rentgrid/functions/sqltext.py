@@ -32,10 +32,6 @@ def leading_integer(e: str) -> str:
     return f"coalesce({leading_integer_or_null(e)}, 0.0D)"
 
 
-def or_missing(e: str, missing: str) -> str:
-    return f"coalesce({e}, {lit(missing)})"
-
-
 def fold_ascii(e: str) -> str:
     out = f"translate({e}, {lit(_FOLD_SRC)}, {lit(_FOLD_DST)})"
     for ch, to in _FOLD_PAIRS.items():

@@ -43,11 +43,6 @@ def leading_integer_or_null(c) -> Column:
     return run.try_cast("double")
 
 
-def or_missing(c) -> Column:
-    """Replace NULL by the missing-text sentinel."""
-    return F.coalesce(col(c), F.lit(MISSING))
-
-
 def _latin_fold_table() -> tuple[str, str, dict]:
     """Single-character ASCII folds of Latin letters, derived from Unicode
     decomposition, plus the letters that fold to two characters."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentgrid.config import COUNTRY, MISSING
+from rentgrid.config import COUNTRY, MISSING, PORTALS
 from rentgrid.functions.sqltext import fold_ascii as fold_ascii_sql
 from rentgrid.functions.sqltext import lit
 
@@ -70,19 +70,29 @@ def address_book_conflicts(address_book: DataFrame) -> DataFrame:
     return out.where(F.col("answers") > 1)
 
 
+SALTS = 16
+
+
+def row_salt() -> Column:
+    """Part of a listing row, from its id, so reruns deal rows alike."""
+    return F.pmod(F.xxhash64("id"), F.lit(SALTS))
+
+
 def attach_coordinates(rows: DataFrame, answers: DataFrame, query: str = "geo_query") -> DataFrame:
     """Left join of rows to current answers on the exact query string.
 
-    Every input row appears once (answers are unique per query). A hot query
-    shared by many listings is handled by AQE's skew-join split of the big side.
+    Every input row appears once (answers are unique per query). Many listings of
+    a town share one query, so rows are dealt over ``SALTS`` parts and every answer
+    is sent to each part.
     """
     a = answers.select(
         F.col("geo_query").alias("_q"), F.col("latitude").alias("latitude"),
-        F.col("longitude").alias("longitude"),
+        F.col("longitude").alias("longitude"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"),
     )
     base_cols = [c for c in rows.columns if c not in ("latitude", "longitude")]
-    joined = rows.select(*base_cols).join(a, F.col(query) == F.col("_q"), "left")
-    return joined.drop("_q")
+    joined = rows.select(*base_cols).join(
+        a, (F.col(query) == F.col("_q")) & (row_salt() == F.col("_salt")), "left")
+    return joined.drop("_q", "_salt")
 
 
 def geocode_worklist(query_rows: DataFrame, address_book: DataFrame) -> DataFrame:
@@ -99,9 +109,11 @@ def geocode_coverage(query_rows: DataFrame, address_book: DataFrame) -> DataFram
     current = address_book_upsert(address_book).select(
         F.col("geo_query").alias("_q"),
         (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("_located"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"),
     )
     rows = query_rows.where(F.col("id").isNotNull()).select("base", "id", "geo_query")
-    flagged = rows.join(current, F.col("geo_query") == F.col("_q"), "left").select(
+    flagged = rows.join(
+        current, (F.col("geo_query") == F.col("_q")) & (row_salt() == F.col("_salt")), "left").select(
         "base", "id",
         F.col("_q").isNotNull().alias("answered"),
         F.coalesce(F.col("_located"), F.lit(False)).alias("located"),
@@ -116,7 +128,10 @@ def geocode_coverage(query_rows: DataFrame, address_book: DataFrame) -> DataFram
         F.sum("located").cast("long").alias("located_ids"),
     )
     pct = F.bround(F.try_divide(F.col("geocoded_ids"), F.col("bronze_ids")), 4) * 100
-    return out.select("base", "bronze_ids", "geocoded_ids", "located_ids", pct.alias("conversion_pct"))
+    out = out.select("base", "bronze_ids", "geocoded_ids", "located_ids", pct.alias("conversion_pct"))
+    # A portal whose listings have no id still gets its row.
+    portals = out.sparkSession.createDataFrame([(base,) for base in PORTALS], "base string")
+    return portals.join(out, "base", "left").fillna(0, ["bronze_ids", "geocoded_ids", "located_ids"])
 
 
 # ---------------------------------------------------------------- resolving new queries
@@ -176,25 +191,25 @@ def resolve_with_service(
 
 
 def resolve_by_place(worklist: DataFrame, places: DataFrame) -> DataFrame:
-    """Offline resolver: answer a query with the centroid of the place it names.
+    """Offline resolver: answer a query that names only a town with the town's centroid.
 
-    ``places`` has ``place`` (folded lower-case name as it appears in queries),
-    ``province`` (normalised) and the centroid. A query of the form
-    ``...,city,province,country`` is matched on (city, province); unmatched
-    queries get NULL coordinates. It is a join, so it scales with the work list.
+    ``places`` has ``place`` (folded lower-case name), ``province`` (normalised) and
+    the centroid. Queries carry towns as slugs, so names are matched as slugs. A
+    query with an address or a neighbourhood is left open: a centroid would put all
+    of a town's listings in one false place. So are queries of unknown towns.
     """
     parts = F.split("geo_query", ",")
     n = F.size(parts)
-    keyed = worklist.select(
+    keyed = worklist.where(F.col("geo_query").rlike("^,[^,]+,[^,]+,[^,]+$")).select(
         "geo_query",
         F.get(parts, n - 3).alias("_city"),
         F.get(parts, n - 2).alias("_province"),
     )
     p = places.select(
-        F.col("place").alias("_city"), F.col("province").alias("_province"),
+        F.regexp_replace(F.trim("place"), " +", "-").alias("_city"), F.col("province").alias("_province"),
         F.col("latitude").alias("latitude"), F.col("longitude").alias("longitude"),
     ).dropDuplicates(["_city", "_province"])
-    out = keyed.join(p, ["_city", "_province"], "left")
+    out = keyed.join(p, ["_city", "_province"])
     return out.select(
         "geo_query", "latitude", "longitude",
         F.current_timestamp().alias("resolved_at"),

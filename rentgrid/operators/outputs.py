@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,8 +93,14 @@ def shortlist(results: DataFrame, picks: DataFrame) -> DataFrame:
     return out.select("request_id", *schemas.SHORTLIST_COLUMNS)
 
 
-def write_shortlists(rows: DataFrame, path: str) -> None:
-    """Write each search's shortlist as delimited text with a header, lists as JSON."""
+def write_shortlists(rows: DataFrame, path: str) -> str:
+    """Write each search's shortlist as delimited text with a header, lists as JSON.
+
+    Every export gets its own folder below ``path``, whose name is returned, so a
+    shortlist that became empty leaves no older file among the new ones.
+    """
+    target = f"{path.rstrip('/')}/export-{uuid.uuid4().hex[:12]}"
     flat = rows.withColumn("coordenadas", F.to_json("coordenadas"))
-    (flat.repartition("request_id").write.mode("overwrite").partitionBy("request_id")
-     .option("header", True).csv(path))
+    (flat.repartition("request_id").write.partitionBy("request_id")
+     .option("header", True).csv(target))
+    return target

@@ -90,12 +90,6 @@ def url_parts(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def page_url_sql(base: str, tipo: str, cidade: str, page: str) -> str:
-    """Result-page URL of a portal search as SQL text."""
-    return _case((f"{base} = {lit(p.base)}", f"format_string({lit(p.page_url)}, {tipo}, {cidade}, {page})")
-                 for p in PORTALS.values())
-
-
 def page_url(base: Column, tipo: Column, cidade: Column, page: Column) -> Column:
     """Result-page URL of a portal search."""
     out = None
@@ -248,6 +242,11 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("url", "html", "status", "fetched_at").distinct()
 
 
+def snapshot_marks(snapshots: DataFrame) -> DataFrame:
+    """Distinct snapshots with a digest (null without a body) in place of their markup."""
+    return snapshots.selectExpr("url", "status", "fetched_at", "sha2(html, 256) AS html_key").distinct()
+
+
 def read_pages(
     snapshots: DataFrame,
     with_cards: bool = True,
@@ -271,20 +270,7 @@ def read_pages(
     )
 
 
-def spread_small_input(pages: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before the CPU-heavy page reading.
-
-    Reading parallelism otherwise equals the number of input splits; a large
-    input has far more splits than cores and is left as it is (no shuffle of
-    markup), while a few-file input is redistributed round-robin.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
-def read_distinct_pages(snapshots: DataFrame) -> DataFrame:
+def read_distinct_pages(snapshots: DataFrame, with_cards: bool = True) -> DataFrame:
     """Read pages, then drop repeated snapshots (markup not kept).
 
     Identical snapshot rows give identical located cards, so repeats are
@@ -295,10 +281,9 @@ def read_distinct_pages(snapshots: DataFrame) -> DataFrame:
     pages = snapshots.where("html IS NOT NULL").selectExpr(
         "url", "html", "status", "fetched_at", f"{url_base_sql()} AS base", "sha2(html, 256) AS html_key"
     ).where("base IS NOT NULL")
-    pages = spread_small_input(pages)
     schema = T.StructType(list(schemas.PARSED_PAGE.fields) + [T.StructField("html_key", T.StringType())])
-    parsed = pages.mapInArrow(_reader(True, False, with_key=True), schema)
-    return parsed.distinct().drop("html_key")
+    parsed = pages.mapInArrow(_reader(with_cards, False, with_key=True), schema)
+    return parsed.drop("html").distinct().drop("html_key").withColumn("html", F.lit(None).cast("string"))
 
 
 def page_layer(parsed: DataFrame) -> DataFrame:
@@ -329,7 +314,7 @@ def page_table(snapshots: DataFrame) -> DataFrame:
 
 
 def result_counts(snapshots: DataFrame) -> DataFrame:
-    parsed = read_pages(snapshots, with_cards=False)
+    parsed = read_distinct_pages(snapshots, with_cards=False)
     return parsed.select("url", "fetched_at", "base", result_count().alias("imoveis"))
 
 
@@ -360,7 +345,7 @@ def card_id() -> Column:
 
 def card_table(snapshots: DataFrame) -> DataFrame:
     """All located cards of distinct stored pages, with page columns and raw fields."""
-    pages = page_layer(read_pages(snapshots, with_cards=True))
+    pages = page_layer(read_distinct_pages(snapshots))
     return cards_of_pages(pages).withColumn("id", card_id())
 
 
@@ -409,8 +394,8 @@ def crawl_frontier(pages: DataFrame) -> DataFrame:
 
 def crawl_health(snapshots: DataFrame) -> DataFrame:
     """Daily crawl health per portal: snapshots, failures, bad URLs, empty pages, cards."""
-    snaps = distinct_snapshots(snapshots)
-    pages = page_layer(read_pages(snaps, with_cards=True, dedup=False))
+    snaps = snapshot_marks(snapshots)
+    pages = page_layer(read_distinct_pages(snapshots))
     page_stats = pages.select(
         F.to_date(local_time("fetched_at")).alias("capture_date"),
         "base",
@@ -424,9 +409,9 @@ def crawl_health(snapshots: DataFrame) -> DataFrame:
         snaps.select(
             F.to_date(local_time("fetched_at")).alias("capture_date"),
             host_base().alias("base"),
-            F.col("html").isNull().cast("long").alias("no_body"),
+            F.col("html_key").isNull().cast("long").alias("no_body"),
             (F.col("status") != 200).cast("long").alias("non_200"),
-            (F.col("html").isNotNull() & url_base().isNull()).cast("long").alias("bad_url"),
+            (F.col("html_key").isNotNull() & url_base().isNull()).cast("long").alias("bad_url"),
         )
         .where(F.col("base").isNotNull())
         .groupBy("capture_date", "base")
@@ -447,17 +432,17 @@ def crawl_health(snapshots: DataFrame) -> DataFrame:
 
 def extraction_rejects(snapshots: DataFrame) -> DataFrame:
     """Distinct snapshots that yield no card, each with the first reason that applies."""
-    snaps = distinct_snapshots(snapshots)
-    pages = page_layer(read_pages(snaps, with_cards=True, dedup=False))
+    snaps = snapshot_marks(snapshots)
+    pages = page_layer(read_distinct_pages(snapshots))
     found = pages.select(
         "url", "fetched_at", F.col("status_code").alias("status"), "imoveis",
         F.when((F.col("base") == PORTAL_A.base) & (F.col("imoveis") <= 0), F.lit(0))
         .otherwise(F.size("cards")).alias("n_cards"),
     )
-    bodyless = snaps.where(F.col("html").isNull()).select(
+    bodyless = snaps.where(F.col("html_key").isNull()).select(
         "url", "fetched_at", "status", F.lit("no_body").alias("reason")
     )
-    unrecognised = snaps.where(F.col("html").isNotNull() & url_base().isNull()).select(
+    unrecognised = snaps.where(F.col("html_key").isNotNull() & url_base().isNull()).select(
         "url", "fetched_at", "status", F.lit("bad_url").alias("reason")
     )
     cardless = found.where(F.col("n_cards") == 0).select(
@@ -465,16 +450,3 @@ def extraction_rejects(snapshots: DataFrame) -> DataFrame:
         F.when(F.col("imoveis") == 0, F.lit("no_results")).otherwise(F.lit("no_cards")).alias("reason"),
     )
     return bodyless.unionByName(unrecognised).unionByName(cardless)
-
-
-def type_vocabulary(spark) -> DataFrame:
-    """Sorted distinct property-type slugs of both portals (synonyms kept apart)."""
-    from rentgrid.config import TYPES_A, TYPES_Z
-
-    rows = [(t,) for t in sorted(set(TYPES_A) | set(TYPES_Z))]
-    return spark.createDataFrame(rows, "tipo_imovel string")
-
-
-def ordered_page_layer(pages: DataFrame) -> DataFrame:
-    """Page layer rows with the most results first (how portal Z's pages are listed)."""
-    return pages.orderBy(F.col("imoveis").desc(), "url", "fetched_at")

@@ -32,11 +32,6 @@ log = logging.getLogger(__name__)
 KEY_COLUMNS = ["request_id", "base", "id", "cidade", "tipo_imovel", "endereco"]
 
 
-def current_rows(rows: DataFrame, as_of) -> DataFrame:
-    """Rows captured on ``as_of`` (the date part of ``data``)."""
-    return rows.where(capture_date() == F.lit(as_of))
-
-
 def request_triples(requests: DataFrame) -> DataFrame:
     """One row per saved search and distinct (portal, city, type) it asks for,
     with the search's own columns."""

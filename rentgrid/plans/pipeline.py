@@ -42,7 +42,7 @@ class ListingPipeline:
         gazetteer: DataFrame | None = None,
     ):
         """``pairs`` (base, cidade, tipo_imovel) restricts the pages read to
-        those searches; ``pages`` supplies an already read page layer (for
+        the types of those searches; ``pages`` supplies an already read page layer (for
         instance a checkpointed one) instead of reading snapshots; ``snapshots``
         and ``gazetteer`` replace the stored tables (a stream's micro-batch, a
         prepared lookup)."""
@@ -117,9 +117,11 @@ class ListingPipeline:
         snaps = self.snapshots.where(url.startswith(f"https://{host}/") | url.startswith(f"http://{host}/"))
         snaps = snaps.where(P.url_base() == base)
         if self.pairs is not None:
+            # By type only: a listing shown under two cities is one listing, and which of
+            # its rows stays depends on the pages of both.
             keyed = P.with_url_parts(snaps).drop("page")
-            wanted = F.broadcast(self.pairs.select("base", "cidade", "tipo_imovel").distinct())
-            snaps = keyed.join(wanted, ["base", "cidade", "tipo_imovel"], "left_semi").select(
+            wanted = self.pairs.select("base", "tipo_imovel").distinct()
+            snaps = keyed.join(wanted, ["base", "tipo_imovel"], "left_semi").select(
                 "url", "html", "status", "fetched_at"
             )
         if self.keep_html:
@@ -185,7 +187,3 @@ class ListingPipeline:
 def current_pipeline(spark: SparkSession, folder: str, as_of: date = AS_OF) -> ListingPipeline:
     """Pipeline restricted to the ``as_of`` capture day."""
     return ListingPipeline(spark, folder, days=(as_of, as_of))
-
-
-def capture_date_col() -> F.Column:
-    return P.capture_date()

@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Pages can be large; keep Arrow batches for the page reader small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Stored pages are packed to about an eighth; small splits spread reading them.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

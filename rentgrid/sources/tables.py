@@ -30,10 +30,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "page_snapshots")
-
-
 def read_department_sheet_ordered(spark: SparkSession, folder: str) -> DataFrame:
     """The department sheet with ``sheet_pos``, each row's position in the file.
 

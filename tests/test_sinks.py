@@ -25,8 +25,12 @@ def test_shortlist_csv_round_trip(spark, scratch):
     )
     df = spark.createDataFrame([(5, *[row[c] for c in schemas.SHORTLIST_COLUMNS])], f"request_id long, {ddl}")
     out = os.path.join(scratch, "shortlists")
-    write_shortlists(df, out)
-    back = spark.read.option("header", True).csv(out)
+    first = write_shortlists(df, out)
+    assert spark.read.option("header", True).csv(first).count() == 1
+    # The shortlist of search 5 is now empty and must not come back from an older file.
+    later = write_shortlists(df.withColumn("request_id", F.lit(6)), out)
+    assert [r.request_id for r in spark.read.option("header", True).csv(later).collect()] == [6]
+    back = spark.read.option("header", True).csv(first)
     r = back.first()
     assert r.request_id == 5 and r.id == "7" and r.coordenadas == "[-32.9,-60.6]"
     assert float(r.aluguel_valor) == 1000.0

@@ -1,76 +1,32 @@
-"""The page tokenizer builds the same element trees as a tree builder on the
-standard library's html.parser (markup below is made up for the test)."""
+"""Broken page markup loses no listing card (the markup is made up for the test)."""
 
-import os
-from html.parser import HTMLParser
-
-import duckdb
 import pytest
 
-from rentgrid.functions.html_cards import VOID_TAGS, parse_html
-
-
-class _Reference(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = ["#root", {}, []]
-        self.stack = [self.root]
-
-    def handle_starttag(self, tag, attrs):
-        node = [tag, {k: ("" if v is None else v) for k, v in attrs}, []]
-        self.stack[-1][2].append(node)
-        if tag not in VOID_TAGS:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        self.stack[-1][2].append([tag, {k: ("" if v is None else v) for k, v in attrs}, []])
-
-    def handle_endtag(self, tag):
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.stack[depth][0] == tag:
-                del self.stack[depth:]
-                return
-
-    def handle_data(self, data):
-        kids = self.stack[-1][2]
-        if kids and isinstance(kids[-1], str):
-            kids[-1] += data
-        else:
-            kids.append(data)
-
+from rentgrid.config import PORTAL_A, PORTAL_Z
+from rentgrid.functions.html_cards import parse_html, read_page, text_of
 
-def reference_tree(html):
-    p = _Reference()
-    p.feed(html)
-    p.close()
-    return p.root
+STRAY = '<img alt="Casa 5"">'
 
 
-def as_lists(node):
-    if isinstance(node, str):
-        return node
-    return [node.tag, dict(node.attrs), [as_lists(c) for c in node.children]]
+def page_a(ids):
+    cards = "".join(f'<div><a data-item-card="{i}" href="/x/{i}">{STRAY if i in (2, 5) else ""}<br>t</a></div>' for i in ids)
+    return f'<p class="listing-header__results">7 resultados</p><div class="listing__items">{cards}</div>'
 
 
-CASES = [
-    '<div class="a b" data-x=\'1 > 2\' hidden>x &amp; y<br>z</div>',
-    "<p>unclosed <b>bold <i>both</p> after",
-    "<ul><li>one<li>two</ul></span>stray",
-    '<a href=/x?a=1&amp;b=2 title="&quot;q&quot;">link</a>',
-    "<!-- note --><!DOCTYPE html><script>if (a < b) { x = '<div>'; }</script><p>t</p>",
-    '<img src="a.jpg"/><input disabled><p CLASS="Up">Case</p>',
-    "<div><span>cut off in the mid",
-    "text only &aacute; &#241; &lt;tag&gt;",
-]
+def page_z(ids):
+    cards = "".join(f'<div data-qa="posting PROPERTY" data-id="{i}">{STRAY if i in (2, 5) else ""}<b>t</div>' for i in ids)
+    return f'<h1 class="sc-1oqs0ed-0 cvTPma">7 casas</h1><div class="postings-container">{cards}</div>'
 
 
-@pytest.mark.parametrize("html", CASES)
-def test_same_tree_as_stdlib(html):
-    assert as_lists(parse_html(html)) == reference_tree(html)
+@pytest.mark.parametrize("page, portal", [(page_a, PORTAL_A), (page_z, PORTAL_Z)])
+def test_stray_quotes_keep_every_card(page, portal):
+    ids = [str(i) for i in range(1, 8)]
+    _, cards = read_page(page(range(1, 8)), portal)
+    assert [c["id_attr"] for c in cards] == ids
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_same_tree_on_stored_pages(data_root, folder):
-    path = os.path.join(data_root, folder, "page_snapshots.parquet")
-    for (html,) in duckdb.sql(f"SELECT html FROM read_parquet('{path}') WHERE html IS NOT NULL").fetchall():
-        assert as_lists(parse_html(html)) == reference_tree(html)
+def test_tree_of_unclosed_and_stray_tags():
+    root = parse_html("<ul><li>one<li>two &amp; three</ul></span><p>cut <b>off")
+    assert [n.tag for n in root.doc] == ["ul", "li", "li", "p", "b"]
+    assert text_of(root) == "onetwo & threecut off"
+    assert all(n.end is not None for n in root.doc)
