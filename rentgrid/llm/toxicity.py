@@ -137,8 +137,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
     prior = marks.agg(F.avg(F.expr("if(toxic = 1, 1.0D, 0.0D)"))).first()[0] or 0.0
     toxic = marks.where("toxic = 1").select("doc_id", F.lit("toxic").alias("part"))
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    # The sample's ids are at most about sample_rows, so they go to the texts, not texts to them.
+    chosen = F.broadcast(about_rows_each(toxic, "part", sample_rows))
     sample = stored(
-        about_rows_each(toxic, "part", sample_rows).join(texts, "doc_id").select("part", "text").unionByName(
+        texts.join(chosen, "doc_id").select("part", "text").unionByName(
             about_rows_each(texts.select("doc_id", "text", F.lit("any").alias("part")), "part", sample_rows)
             .select("part", "text")),
         "toxicity-sample")
