@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentgrid.config import MISSING, PESO
+from rentgrid.config import MISSING, PESO, PORTAL_A, PORTAL_Z
+from rentgrid.functions.sqltext import normalize_name as normalize_name_sql
 from rentgrid.operators.pages import capture_date
 
 SERIES_KEY = ["base", "id", "cidade", "tipo_imovel", "endereco"]
@@ -48,6 +49,46 @@ def rent_changes(silver_rows: DataFrame) -> DataFrame:
     )
 
 
+def listing_price_history(silver_rows: DataFrame) -> DataFrame:
+    """Every price of each listing, with the first, last and number of days it was seen.
+
+    A price is rent and fees with their currencies, as stored. One that returns after
+    another keeps its single row.
+    """
+    day = capture_date()
+    return silver_rows.groupBy(
+        "base", "id", "aluguel_moeda", "aluguel_valor", "expensas_moeda", "expensas_valor"
+    ).agg(F.min(day).alias("first_seen"), F.max(day).alias("last_seen"),
+          F.count_distinct(day).cast("int").alias("days_seen"))
+
+
+def portal_overlap(silver_rows: DataFrame) -> DataFrame:
+    """Listings whose address, city and type both portals have on one day.
+
+    ``matches`` counts the other portal's distinct ids there. Portal Z writes addresses
+    with capitals and ' al'; both are dropped, as in portal A's, before comparing.
+    """
+    place = ["capture_date", "cidade", "tipo_imovel", "address_key"]
+    plain = f"if(base = '{PORTAL_Z.base}', replace(lower(endereco), ' al', ''), endereco)"
+    shown = (
+        silver_rows.withColumn("plain_address", F.expr(plain))
+        .select(capture_date().alias("capture_date"), "cidade", "tipo_imovel",
+                F.expr(normalize_name_sql("plain_address")).alias("address_key"), "base", "id")
+        .where("address_key NOT IN ('', 'sem info')").distinct()
+    )
+    others = shown.groupBy(*place, "base").agg(F.count("*").alias("matches")).withColumn(
+        "base", F.when(F.col("base") == PORTAL_A.base, PORTAL_Z.base).otherwise(PORTAL_A.base))
+    return shown.join(others, [*place, "base"]).select(*place, "base", "id", "matches")
+
+
+def search_result_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Listings in only one of two results of each saved search: ``entered`` or ``left``."""
+    key = ["request_id", "base", "id"]
+    either = before.select(*key, F.lit("left").alias("change")).unionAll(after.select(*key, F.lit("entered").alias("change")))
+    return either.groupBy(*key).agg(F.min("change").alias("change"), F.max("change").alias("other")).where(
+        "change = other").drop("other")
+
+
 def agency_listing_counts(current: DataFrame) -> DataFrame:
     """Distinct listings per portal and agency, and the agency's share of the portal."""
     per_agency = current.groupBy("base", "imobiliaria").agg(F.count_distinct("id").alias("listings"))

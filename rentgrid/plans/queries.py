@@ -7,6 +7,8 @@ use ``AS_OF`` and read only that day's pages.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -397,6 +399,23 @@ def rent_changes(spark: SparkSession, folder: str) -> DataFrame:
     return AN.rent_changes(ListingPipeline(spark, folder).unified)
 
 
+def listing_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.listing_price_history(ListingPipeline(spark, folder).unified)
+
+
+def portal_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.portal_overlap(ListingPipeline(spark, folder).unified)
+
+
+def search_result_diff(spark: SparkSession, folder: str, from_day: date = AS_OF - timedelta(days=1),
+                       to_day: date = AS_OF) -> DataFrame:
+    """Listings that entered or left each saved search's results between two capture days."""
+    before, after = (
+        S.search_listings(p.unified, p.tables.search_requests)
+        for p in (current_pipeline(spark, folder, day) for day in (from_day, to_day)))
+    return AN.search_result_diff(before, after)
+
+
 def agency_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
     return AN.agency_listing_counts(_current(spark, folder).unified)
 
