@@ -91,6 +91,14 @@ def vincenty_km(lat1, lon1, lat2, lon2, max_iter: int = 200, tol: float = 1e-12)
     return np.where(valid, s / 1000.0, np.nan)
 
 
+@F.pandas_udf(T.DoubleType())
+def distance_km(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+    """Distance of two points in km, rounded to 3 places; null when a coordinate is missing or invalid."""
+    points = [c.to_numpy(dtype="float64", na_value=np.nan) for c in (lat1, lon1, lat2, lon2)]
+    km = pd.Series(np.round(vincenty_km(*points), 3))
+    return km.astype(object).where(km.notna(), None)
+
+
 def landmark_columns(landmarks=LANDMARKS) -> list[str]:
     return [f"distancia_{name}" for name, _, _ in landmarks]
 

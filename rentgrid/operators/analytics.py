@@ -1,19 +1,21 @@
 """Market and data-quality reports over the listing layers.
 
-All are grouped aggregations with map-side partial aggregation; the one
-window (rent changes) is partitioned by a listing series, whose size is
-bounded by the number of capture days.
+All are grouped aggregations with map-side partial aggregation. Windows run over
+the days of one listing series or the weeks of one property type, so their size is
+bounded by the time covered.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentgrid.config import MISSING, PESO, PORTAL_A, PORTAL_Z
 from rentgrid.functions.sqltext import normalize_name as normalize_name_sql
-from rentgrid.operators.pages import capture_date
+from rentgrid.operators.pages import capture_date, local_time
 
 SERIES_KEY = ["base", "id", "cidade", "tipo_imovel", "endereco"]
 
@@ -89,6 +91,56 @@ def search_result_diff(before: DataFrame, after: DataFrame) -> DataFrame:
         "change = other").drop("other")
 
 
+def rent_index(silver_rows: DataFrame) -> DataFrame:
+    """Weekly peso rent index per property type that follows the same listings over time.
+
+    A week's link is the geometric mean change of the listings priced in it and in the
+    week before, so a changing mix of listings doesn't move the index. It starts at 100;
+    weeks without prices or matches carry it on.
+    """
+    week = F.trunc(capture_date(), "week")
+    priced = silver_rows.where((F.col("aluguel_moeda") == PESO) & (F.col("aluguel_valor") > 0))
+    prices = priced.groupBy(*SERIES_KEY, week.alias("week_start")).agg(F.max_by("aluguel_valor", "data").alias("price"))
+    earlier = Window.partitionBy(*SERIES_KEY).orderBy("week_start")
+    follows = F.lag("week_start").over(earlier) == F.date_sub("week_start", 7)
+    changes = prices.withColumn("change", F.when(follows, F.log(F.col("price") / F.lag("price").over(earlier))))
+    weeks = changes.groupBy("tipo_imovel", "week_start").agg(
+        F.count("change").alias("matched"), F.coalesce(F.avg("change"), F.lit(0.0)).alias("change"))
+    by_type = Window.partitionBy("tipo_imovel").orderBy("week_start")
+    last = F.coalesce(F.date_sub(F.lead("week_start").over(by_type), 7), F.col("week_start"))
+    level = weeks.withColumn("last", last).withColumn("level", F.sum("change").over(by_type))
+    filled = level.withColumn("week", F.explode(F.expr("sequence(week_start, last, interval 7 days)")))
+    own = F.col("week") == F.col("week_start")
+    return filled.select(
+        "tipo_imovel", F.col("week").alias("week_start"),
+        F.when(own, F.col("matched")).otherwise(0).alias("matched"),
+        F.when(own, F.exp("change")).otherwise(1.0).alias("link"),
+        (100.0 * F.exp("level")).alias("index_value"),
+    )
+
+
+def shortlist_watch(silver_rows: DataFrame, picks: DataFrame, as_of: date) -> DataFrame:
+    """Rent of each shortlisted listing when it was first picked and when last seen.
+
+    ``still_listed`` tells whether it was seen on ``as_of``. The portal of a pick is ignored,
+    as in shortlists.
+    """
+    picked = picks.groupBy("request_id", F.col("listing_id").alias("id")).agg(
+        F.to_date(local_time(F.min("picked_at"))).alias("picked_on"))
+    row = F.struct("cidade", "tipo_imovel", "endereco", "aluguel_moeda", "aluguel_valor")
+    # One row a capture before picks multiply them.
+    seen = silver_rows.groupBy("base", "id", "data").agg(F.min(row).alias("row"))
+    then = F.when(capture_date() <= F.col("picked_on"), F.col("data"))
+    watched = seen.join(picked, "id").groupBy("request_id", "base", "id", "picked_on").agg(
+        F.max_by("row", then).alias("old"), F.max_by("row", "data").alias("new"), F.max("data").alias("data"))
+    return watched.select(
+        "request_id", "base", "id", "picked_on",
+        F.col("old.aluguel_moeda").alias("old_moeda"), F.col("old.aluguel_valor").alias("old_valor"),
+        F.col("new.aluguel_moeda").alias("new_moeda"), F.col("new.aluguel_valor").alias("new_valor"),
+        capture_date().alias("last_seen"), (capture_date() == F.lit(as_of)).alias("still_listed"),
+    )
+
+
 def agency_listing_counts(current: DataFrame) -> DataFrame:
     """Distinct listings per portal and agency, and the agency's share of the portal."""
     per_agency = current.groupBy("base", "imobiliaria").agg(F.count_distinct("id").alias("listings"))

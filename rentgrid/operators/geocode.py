@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentgrid.config import COUNTRY, MISSING, PORTALS
+from rentgrid.functions.geodesic import distance_km
 from rentgrid.functions.sqltext import fold_ascii as fold_ascii_sql
 from rentgrid.functions.sqltext import lit
 
@@ -103,6 +104,28 @@ def geocode_worklist(query_rows: DataFrame, address_book: DataFrame) -> DataFram
     return needed.join(known, "geo_query", "left_anti")
 
 
+def geocode_outliers(query_rows: DataFrame, answers: DataFrame, municipalities: DataFrame,
+                     max_km: float = 50.0) -> DataFrame:
+    """Answers over ``max_km`` from the nearest town that their listings' city slug names.
+
+    Queries of cities without a located town are left out, as there is nothing to
+    compare them with. ``listings`` counts the distinct listings that an answer misplaces.
+    """
+    combination = ["geo_query", "cidade", "estado"]
+    asked = query_rows.groupBy(*combination).agg(F.count_distinct("base", "id").alias("listings"))
+    located = answers.where("latitude BETWEEN -90 AND 90 AND longitude IS NOT NULL").select(
+        "geo_query", "latitude", "longitude")
+    towns = municipalities.select(
+        F.translate("municipio_tratado", " ", "-").alias("cidade"), F.col("provincia_tratada").alias("estado"),
+        F.col("latitude_municipio").alias("town_lat"), F.col("longitude_municipio").alias("town_lon"),
+    ).where("town_lat IS NOT NULL AND town_lon IS NOT NULL")
+    pairs = asked.join(located, "geo_query").join(towns, ["cidade", "estado"])
+    far = pairs.withColumn("km", distance_km("latitude", "longitude", "town_lat", "town_lon"))
+    nearest = far.groupBy(*combination, "latitude", "longitude", "listings").agg(F.min("km").alias("distance_km"))
+    return nearest.where(F.col("distance_km") > max_km).select(
+        *combination, "latitude", "longitude", "distance_km", "listings")
+
+
 def geocode_coverage(query_rows: DataFrame, address_book: DataFrame) -> DataFrame:
     """Per portal: distinct bronze ids, ids with a stored answer, ids with usable
     coordinates, and the answered share in percent."""

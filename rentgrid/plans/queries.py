@@ -416,6 +416,20 @@ def search_result_diff(spark: SparkSession, folder: str, from_day: date = AS_OF
     return AN.search_result_diff(before, after)
 
 
+def rent_index(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.rent_index(ListingPipeline(spark, folder).unified)
+
+
+def shortlist_watch(spark: SparkSession, folder: str) -> DataFrame:
+    p = ListingPipeline(spark, folder)
+    return AN.shortlist_watch(p.unified, p.tables.shortlist_picks, AS_OF)
+
+
+def geocode_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    p = ListingPipeline(spark, folder)
+    return GC.geocode_outliers(p.bronze_with_queries(), p.answers, p.municipalities)
+
+
 def agency_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
     return AN.agency_listing_counts(_current(spark, folder).unified)
 
