@@ -2,15 +2,17 @@
 
 A text is embedded by a random walk: at each step the current character is put out
 and a coin, shared by all texts for that step and character, tells whether to move
-on. Texts: edit distance has become Hamming distance. A fingerprint holds
-two such embeddings at places drawn at random, as a walk sometimes stays out of step
-for long, and the more alike of the two counts; bands of such places bring likely near
-copies together, and whole fingerprints verify them.
+on. Two walks that an edit has put out of step so meet again soon, and edit distance
+has become Hamming distance. A fingerprint holds two such embeddings at places drawn
+at random, as a walk sometimes stays out of step for long, and the more alike of the
+two counts; bands of such places bring all near copies together, and whole
+fingerprints verify them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -26,10 +28,9 @@ from rentgrid.session import prepare_for_texts, stored
 
 SLOTS = 128
 WALKS = 2
-#: Characters by which a step may move on.
-MOVES = (1, 2, 3, 4)
-BANDS = 16
 LEAST_LIKENESS = 0.8
+#: Bands of a walk: one more than the places in which near copies may differ, so one band is equal.
+BANDS = SLOTS // WALKS - math.ceil(LEAST_LIKENESS * (SLOTS // WALKS)) + 1
 SEED = 11
 STEPS = 4096
 #: Characters put out for a place: the current one and those that follow it.
@@ -38,7 +39,7 @@ CONTEXT = 4
 HELD_CHARS = 12_000_000
 
 
-@lru_cache(maxsize=64)
+@lru_cache(maxsize=128)
 def walk(number: int, block: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     """Moves and drawn places of a walk's steps ``block * STEPS`` and following.
 
@@ -46,7 +47,7 @@ def walk(number: int, block: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     latest draw, so at the end of any walk each of its steps is equally likely.
     """
     draw = np.random.default_rng((SEED, number, block))
-    moves = draw.choice(np.array(MOVES, np.int64), (STEPS, 256))
+    moves = draw.integers(0, 2, (STEPS, 256), np.uint8)
     moves[:, 0] = 0
     steps = block * STEPS + np.arange(1, STEPS + 1)
     drawn = draw.random((STEPS, SLOTS // WALKS)) * steps[:, None] < 1
@@ -56,7 +57,7 @@ def walk(number: int, block: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
 def embed(texts: list[str]) -> np.ndarray:
     """Fingerprints of many texts, one row of ``SLOTS`` bytes each, walked side by side."""
     order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-    end = np.zeros(max(CONTEXT, *MOVES), np.uint8)
+    end = np.zeros(CONTEXT, np.uint8)
     parts, starts, at = [], [], 0
     for i in order:
         points = np.frombuffer(texts[i].encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -134,6 +135,14 @@ def _alike(many: np.ndarray, one: np.ndarray) -> np.ndarray:
     return likeness(many, one) >= LEAST_LIKENESS
 
 
+def band_keys() -> str:
+    """SQL for the keys of a ``fingerprint``, one for each band of each walk."""
+    places = SLOTS // WALKS
+    edges = [first + round(n * places / BANDS) for first in range(0, SLOTS, places) for n in range(BANDS)] + [SLOTS]
+    return "array({})".format(", ".join(
+        f"xxhash64({n}, substr(fingerprint, {a + 1}, {b - a}))" for n, (a, b) in enumerate(zip(edges, edges[1:]))))
+
+
 def near_copies(prints: DataFrame) -> DataFrame:
     """``fingerprint, group_id`` for each fingerprint in ``prints``.
 
@@ -143,10 +152,7 @@ def near_copies(prints: DataFrame) -> DataFrame:
     """
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "edit-nodes")
     known = nodes.where("node IS NOT NULL")
-    width = SLOTS // BANDS
-    keyed = known.selectExpr(
-        "node", f"explode(transform(sequence(0, {BANDS - 1}), "
-                f"b -> xxhash64(b, substr(fingerprint, b * {width} + 1, {width})))) AS key")
+    keyed = known.selectExpr("node", f"explode({band_keys()}) AS key")
     links = components(close_links(keyed, known.selectExpr("node", "fingerprint AS code"), _alike))
     return nodes.join(links, "node", "left").selectExpr("fingerprint", "coalesce(component, node) AS group_id")
 

@@ -74,6 +74,34 @@ def test_edits_move_fingerprints_little():
     assert (edit_fingerprints.embed(texts[3:4])[0] == a[3]).all()
 
 
+def test_most_copies_with_ten_edits_stay_near():
+    draw = np.random.default_rng(4)
+    texts = ["".join(draw.choice(list("etaoin shrdlu"), n)) for n in draw.integers(1500, 6000, 200)]
+    edited = []
+    for text in texts:
+        for at in draw.integers(0, len(text) - 1, 10):
+            text = text[:at] + ("", "z", "z" + text[at])[draw.integers(3)] + text[at + 1:]
+        edited.append(text)
+    near = edit_fingerprints.likeness(edit_fingerprints.embed(texts), edit_fingerprints.embed(edited))
+    assert (near >= edit_fingerprints.LEAST_LIKENESS).mean() > 0.75
+
+
+def test_every_accepted_likeness_is_linked(spark):
+    draw = np.random.default_rng(6)
+    places = edit_fingerprints.SLOTS // edit_fingerprints.WALKS
+    rows = []
+    for n in range(0, 400, 2):
+        one = draw.integers(0, 256, edit_fingerprints.SLOTS, np.uint8)
+        other = one + np.uint8(1)
+        other[:places] = one[:places]
+        other[draw.choice(places, 12, replace=False)] += np.uint8(1)
+        assert edit_fingerprints.likeness(one, other) >= edit_fingerprints.LEAST_LIKENESS
+        rows += [(n, bytearray(one.tobytes())), (n + 1, bytearray(other.tobytes()))]
+    prints = spark.createDataFrame(rows, "doc_id long, fingerprint binary")
+    groups = {bytes(r.fingerprint): r.group_id for r in edit_fingerprints.near_copies(prints).collect()}
+    assert all(groups[bytes(fingerprint)] == n - n % 2 for n, fingerprint in rows)
+
+
 def test_edited_copies_follow_descending_ids_in_a_ring(odd):
     got = {r.doc_id: r for r in edit_fingerprints.edit_report(odd).collect()}
     assert sorted(got) == list(range(len(ODD)))
