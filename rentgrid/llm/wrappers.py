@@ -5,7 +5,7 @@ each with the path of elements around it, and the rows of a host are aligned one
 after another: where texts differ there is a slot, where blocks are missing on one
 side they are optional, and blocks that follow each other alike are a repeated group.
 The resulting wrapper is a regular expression without alternatives. It tells which
-part of the page holds the article and which texts belong to the template.
+texts belong to the template; all others are the page's main text.
 """
 
 from __future__ import annotations
@@ -128,21 +128,23 @@ def read_blocks(html: str | None) -> list[tuple[str, str]]:
     return parser.blocks
 
 
+def text_hash(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8", "replace"))
+
+
 @dataclass(frozen=True)
 class Item:
     """A place in a wrapper: a text that all pages share, or a slot (``text`` is None)."""
 
     path: str
     text: int | None
-    chars: int
     pages: int = 1
     optional: bool = False
     repeated: bool = False
 
 
 def merge(a: Item, b: Item, repeated: bool = False) -> Item:
-    return Item(a.path, a.text if a.text == b.text else None, a.chars + b.chars,
-                max(a.pages, b.pages) if repeated else a.pages + b.pages,
+    return Item(a.path, a.text if a.text == b.text else None, max(a.pages, b.pages) if repeated else a.pages + b.pages,
                 a.optional or b.optional, repeated or a.repeated or b.repeated)
 
 
@@ -164,7 +166,7 @@ def fold(items: list[Item]) -> list[Item]:
 
 
 def page_wrapper(blocks: list[tuple[str, str]]) -> list[Item]:
-    return fold([Item(path, zlib.crc32(text.encode("utf-8", "replace")), len(text)) for path, text in blocks])
+    return fold([Item(path, text_hash(text)) for path, text in blocks])
 
 
 def align(a: list[Item], b: list[Item]) -> list[Item]:
@@ -181,57 +183,32 @@ def align(a: list[Item], b: list[Item]) -> list[Item]:
     return fold(out)
 
 
-def main_region(wrapper: list[Item]) -> str:
-    """Path of the element that holds the article.
-
-    That is the ``article`` or else ``main`` element with most text in slots; without
-    one, the innermost element around at least two thirds of all text in slots.
-    """
-    chars: dict[str, int] = {}
-    for item in wrapper:
-        names = item.path.split("/")
-        for n in range(1, len(names) + 1):
-            path = "/".join(names[:n])
-            chars[path] = chars.get(path, 0) + (item.chars if item.text is None or item.pages < TEMPLATE_PAGES else 0)
-    for element in ("article", "main"):
-        found = [p for p in chars if p.rsplit("/", 1)[-1].split(".")[0] == element]
-        if found:
-            return min(found, key=lambda p: (-chars[p], len(p), p))
-    most = max(chars.values(), default=0)
-    held = [p for p, n in chars.items() if 3 * n >= 2 * most and p.rsplit("/", 1)[-1].split(".")[0] not in {"p", *HEADINGS}]
-    return max(held, key=lambda p: (p.count("/"), p), default="")
+def in_article(path: str) -> bool:
+    return any(name.split(".")[0] in ("article", "main") for name in path.split("/"))
 
 
 def rule(wrapper: list[Item]) -> str:
-    """What a wrapper tells about its pages: the article's path and texts of the template around it."""
-    region = main_region(wrapper)
-    semantic = region.rsplit("/", 1)[-1].split(".")[0] in ("article", "main")
-    shared = [] if semantic else sorted(
-        {i.text for i in wrapper if i.text is not None and i.pages >= TEMPLATE_PAGES and not i.repeated})
+    """What a wrapper tells about its pages: hashes of the template's texts with their paths.
+
+    Text in an ``article`` or ``main`` element is never taken for the template's.
+    """
     # With every text shared, the pages are copies of each other and show no template.
     if not any(i.text is None for i in wrapper):
-        shared = []
-    return json.dumps([region, shared])
+        return "[]"
+    return json.dumps(sorted({text_hash(f"{i.path} {i.text}") for i in wrapper if i.text is not None
+                              and i.pages >= TEMPLATE_PAGES and not i.repeated and not in_article(i.path)}))
 
 
 def extract(html: str | None, told: str | None) -> str:
-    """Main text of a page by its host's rule, or by the page alone where the rule finds nothing."""
+    """Main text of a page: all but its host's template, or all where nothing else is left."""
     blocks = read_blocks(html)
-    region, shared = json.loads(told) if told else ("", [])
-
-    def inside(path: str) -> bool:
-        return path == region or path.startswith(region + "/") or not region
-
-    kept = [text for path, text in blocks
-            if inside(path) and not (shared and zlib.crc32(text.encode("utf-8", "replace")) in shared)]
-    if not kept and blocks:
-        region = main_region(page_wrapper(blocks))
-        kept = [text for path, text in blocks if inside(path)]
-    return "\n\n".join(kept)
+    template = set(json.loads(told)) if told else ()
+    kept = [text for path, text in blocks if not (template and text_hash(f"{path} {text_hash(text)}") in template)]
+    return "\n\n".join(kept or [text for _, text in blocks])
 
 
 def _pack(hosts: dict[str, list[Item]], final: bool) -> pa.RecordBatch:
-    told = [rule(w) if final else json.dumps([[i.path, i.text, i.chars, i.pages, i.optional, i.repeated] for i in w])
+    told = [rule(w) if final else json.dumps([[i.path, i.text, i.pages, i.optional, i.repeated] for i in w])
             for w in hosts.values()]
     return pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(told, pa.string())], ["host", "wrapper"])
 

@@ -157,3 +157,23 @@ def test_pages_of_a_host_without_article_element(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3] == "T 3\n\nlong text 3 of 3\n\na & b"
     assert got[9] == "" and got[10] == "only text"
+
+
+def texts_of_one_host(pages):
+    wrapper = []
+    for page in pages:
+        own = wrappers.page_wrapper(wrappers.read_blocks(page))
+        wrapper = wrappers.align(wrapper, own) if wrapper else own
+    return [wrappers.extract(page, wrappers.rule(wrapper)) for page in pages]
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<div class=post><h1>Title {0}</h1><p>opening {0}</p><ul><li>{1}</li></ul></div>", "Title {0}|opening {0}|{1}"),
+    ("<div class=a><p>first part {0}</p></div><div class=b><p>{1}</p></div>", "first part {0}|{1}"),
+    ("<main><p>text {0}</p><article class=card><p>{1}</p></article></main>", "text {0}|{1}"),
+    ("<article class=a><p>one {0}</p></article><article class=b><p>{1}</p></article>", "one {0}|{1}"),
+])
+def test_all_parts_of_an_article_stay(page, want):
+    fill = [(n, f"long text {n} " * 20 + "end") for n in range(5)]
+    got = texts_of_one_host(["<div class=top>Our site</div>" + page.format(*x) for x in fill])
+    assert got == [want.format(*x).replace("|", "\n\n") for x in fill]
