@@ -45,8 +45,11 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that an element of the same set ends when its own end tag is missing.
 ENDED_BY_NEXT = (frozenset(["p", *HEADINGS]), frozenset(["li"]), frozenset(["dt", "dd"]), frozenset(["td", "th"]), frozenset(["tr"]))
 
-#: Pages that must share a text before it counts as a part of the template.
+#: Pages of different content that must share a text before it counts as a part of the template.
 TEMPLATE_PAGES = 3
+#: Longest texts by which pages are told apart, and pages that are remembered for each shared text.
+TOLD_BY = 8
+HELD_PAGES = 16
 LONGEST_GROUP = 4
 #: Largest table of rules that is sent to every executor; a larger one is joined by host.
 SENT_BYTES = 32_000_000
@@ -134,18 +137,25 @@ def text_hash(text: str) -> int:
 
 @dataclass(frozen=True)
 class Item:
-    """A place in a wrapper: a text that all pages share, or a slot (``text`` is None)."""
+    """A place in a wrapper: a text that all pages share, or a slot (``text`` is None).
+
+    ``pages`` has some of the pages that share the text, each as the hashes of its
+    longest texts, so copies of a page count once. A slot has none.
+    """
 
     path: str
     text: int | None
-    pages: int = 1
+    pages: tuple[tuple[int, ...], ...] = ()
     optional: bool = False
     repeated: bool = False
 
 
 def merge(a: Item, b: Item, repeated: bool = False) -> Item:
-    return Item(a.path, a.text if a.text == b.text else None, max(a.pages, b.pages) if repeated else a.pages + b.pages,
-                a.optional or b.optional, repeated or a.repeated or b.repeated)
+    same = a.text is not None and a.text == b.text
+    pages = a.pages if same else ()
+    if same and not set(b.pages) <= set(pages):
+        pages = tuple(sorted({*pages, *b.pages}, key=hash)[:HELD_PAGES])
+    return Item(a.path, a.text if same else None, pages, a.optional or b.optional, repeated or a.repeated or b.repeated)
 
 
 def fold(items: list[Item]) -> list[Item]:
@@ -166,7 +176,9 @@ def fold(items: list[Item]) -> list[Item]:
 
 
 def page_wrapper(blocks: list[tuple[str, str]]) -> list[Item]:
-    return fold([Item(path, text_hash(text)) for path, text in blocks])
+    longest = sorted({text for _, text in blocks}, key=lambda text: (-len(text), text))[:TOLD_BY]
+    page = (tuple(map(text_hash, longest)),)
+    return fold([Item(path, text_hash(text), page) for path, text in blocks])
 
 
 def align(a: list[Item], b: list[Item]) -> list[Item]:
@@ -183,6 +195,16 @@ def align(a: list[Item], b: list[Item]) -> list[Item]:
     return fold(out)
 
 
+def different(pages: tuple[tuple[int, ...], ...], shared: set[int]) -> int:
+    """How many of ``pages`` differ in content: in over half of their texts that aren't ``shared``."""
+    found: list[set[int]] = []
+    for page in pages:
+        own = set(page) - shared
+        if own and all(2 * len(own & other) < min(len(own), len(other)) for other in found):
+            found.append(own)
+    return len(found)
+
+
 def in_article(path: str) -> bool:
     return any(name.split(".")[0] in ("article", "main") for name in path.split("/"))
 
@@ -192,11 +214,10 @@ def rule(wrapper: list[Item]) -> str:
 
     Text in an ``article`` or ``main`` element is never taken for the template's.
     """
-    # With every text shared, the pages are copies of each other and show no template.
-    if not any(i.text is None for i in wrapper):
-        return "[]"
-    return json.dumps(sorted({text_hash(f"{i.path} {i.text}") for i in wrapper if i.text is not None
-                              and i.pages >= TEMPLATE_PAGES and not i.repeated and not in_article(i.path)}))
+    often = [i for i in wrapper if len(i.pages) >= TEMPLATE_PAGES and not i.repeated]
+    shared = {i.text for i in often}
+    return json.dumps(sorted({text_hash(f"{i.path} {i.text}") for i in often
+                              if not in_article(i.path) and different(i.pages, shared) >= TEMPLATE_PAGES}))
 
 
 def extract(html: str | None, told: str | None) -> str:
@@ -233,7 +254,7 @@ def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     last, held = None, []
     for batch in batches:
         for host, packed in zip(batch.column("host").to_pylist(), batch.column("wrapper").to_pylist()):
-            own = [Item(*item) for item in json.loads(packed)]
+            own = [Item(path, text, tuple(map(tuple, pages)), *more) for path, text, pages, *more in json.loads(packed)]
             if host != last and held:
                 yield _pack({last: held}, True)
             held = align(held, own) if host == last else own

@@ -177,3 +177,13 @@ def test_all_parts_of_an_article_stay(page, want):
     fill = [(n, f"long text {n} " * 20 + "end") for n in range(5)]
     got = texts_of_one_host(["<div class=top>Our site</div>" + page.format(*x) for x in fill])
     assert got == [want.format(*x).replace("|", "\n\n") for x in fill]
+
+
+@pytest.mark.parametrize("dates", [("May 1", "May 1", "May 1"), ("May 1", "May 2", "May 3")])
+def test_copies_of_an_article_keep_text_that_others_lack(dates):
+    page = "<div class=top>Our site</div><div class=date>{}</div><div class=post><h2>{}</h2><p>{}</p>{}</div>"
+    rows = [(f"June {n}", f"Title {n}", f"long text {n} of {n}", "") for n in range(5)]
+    rows += [(date, "Copied", "a text that stands on three pages", "<blockquote>closing words</blockquote>") for date in dates]
+    got = texts_of_one_host([page.format(*row) for row in rows])
+    assert got[0] == "June 0\n\nTitle 0\n\nlong text 0 of 0"
+    assert [text.split("\n\n")[1:] for text in got[5:]] == [["Copied", "a text that stands on three pages", "closing words"]] * 3
