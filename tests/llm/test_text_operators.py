@@ -55,6 +55,24 @@ def test_license_templates_take_optional_and_any_words_but_no_others():
     assert not accepts("one two two three four") and not accepts("one three a b c four") and not accepts("one three")
 
 
+@pytest.mark.parametrize("label, changed", [
+    ("mit", "warranty of any kind"), ("bsd", "are disclaimed"), ("isc", "disclaims all warranties"), ("apache-2", "without warranties")])
+def test_licenses_need_their_whole_wording(label, changed):
+    template = license_scan.TEMPLATES[label][-1]
+    automata = [license_scan.compile_template(label, template)]
+    text = " ".join(re.sub(r"<<optional>>.*?<<end>>|<<any \d+>>", " ", template, flags=re.S).split())
+    labels = lambda text: license_scan.scan_text(text, {}, automata)["labels"]
+    assert labels(text) == label and changed in text
+    assert labels(text.replace(changed, "some other words")) == "" and labels(text[:text.index(changed)]) == ""
+
+
+def test_json_license_is_not_mit():
+    mit = " ".join(re.sub(r"<<optional>>.*?<<end>>|<<any \d+>>", " ", license_scan.TEMPLATES["mit"][-1], flags=re.S).split())
+    text = mit.replace(" the software is provided", " the software shall be used for good not evil the software is provided")
+    automata = [license_scan.compile_template("mit", license_scan.TEMPLATES["mit"][-1])]
+    assert text != mit and license_scan.scan_text(text, {}, automata)["labels"] == ""
+
+
 def test_fingerprint_bits_by_brute_force(spark):
     text = "A b c d e\tf g a b c d"
     shingles = [" ".join(text.lower().split()[n:n + 4]) for n in range(8)]
