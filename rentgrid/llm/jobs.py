@@ -15,16 +15,26 @@ from rentgrid.llm import (
     bit_sliced,
     byte_bpe,
     edit_fingerprints,
+    host_reputation,
     language_spans,
     license_scan,
     mixing,
     simhash,
+    source_divergence,
     toxicity,
     wrappers,
 )
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 QUERY_IDS_DIVISIBLE_BY = 50
+# Host, beginning of the path, verdict.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 TOP = 5
 
 
@@ -101,3 +111,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every stored web page."""
     return wrappers.main_texts(_table(spark, folder, "pages")).selectExpr("*", "cast(length(text) as long) AS n_chars")
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ, and the terms that set each source apart."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL of every stored web page is allowed, by rule or by its host's reputation."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return host_reputation.judge_urls(_table(spark, folder, "pages"), rules)
