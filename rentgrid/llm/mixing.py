@@ -98,18 +98,12 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
 def take(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: rows of ``docs`` as often as they are taken.
 
-    Whole copies come as repeated rows. The document at which a budget ends comes
-    with its first words only, one space apart; documents of which nothing is taken go. Rows without
-    words have nothing to take and go too. A null ``doc_id`` is a key like any other.
+    Copies come as repeated rows, always with the whole text: the document at which a
+    budget ends is taken if over half of its words, or exactly half, are within the budget. Documents of which nothing is
+    taken go, rows without words among them. A null ``doc_id`` is a key like any other.
     """
     plan = (mix(docs, seed).where("taken > 0").groupBy("doc_id", "size").agg(F.max("taken").alias("taken"))
-            .selectExpr("doc_id AS mix_id", "size AS mix_size", "taken AS mix_taken"))
-    words = F.expr(word_count("text"))
-    copies = (docs.join(plan, F.col("doc_id").eqNullSafe(F.col("mix_id")) & (words == F.col("mix_size")))
-              .withColumn("mix_copy", F.expr("explode(sequence(1, cast(ceil(mix_taken / mix_size) as int)))"))
-              .withColumn("mix_words", F.expr("least(mix_size, mix_taken - (mix_copy - 1) * mix_size)")))
-    part = F.expr("concat_ws(' ', slice(filter(split(text, '[\\\\x20\\\\x09-\\\\x0D]+'), w -> w <> ''), 1, cast(mix_words as int)))")
-    cut = copies.withColumn("text", F.when(F.col("mix_words") < F.col("mix_size"), part).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.expr("if(mix_words < mix_size, cast(length(text) as long), n_chars)"))
-    return cut.select(*docs.columns)
+            .selectExpr("doc_id", "size", "cast(round(taken / size) AS int) AS copies").where("copies > 0"))
+    same = F.expr(f"d.doc_id <=> p.doc_id AND {word_count('d.text')} = p.size")
+    return (docs.alias("d").join(plan.alias("p"), same)
+            .selectExpr("d.*", "explode(sequence(1, p.copies)) AS mix_copy").select(*(F.col(f"`{c}`") for c in docs.columns)))

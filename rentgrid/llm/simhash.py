@@ -91,10 +91,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     fingerprint has other rows, and get that group's id. Repeated rows return
     repeated; other columns are ignored; an empty table returns no rows.
     """
-    if not max_bits < blocks <= 64:
-        raise ValueError("blocks must exceed max_bits")
     prepare_for_texts(docs.sparkSession)
     prints = stored(docs.select("doc_id", fingerprint(docs["text"], shingle_words).alias("fp")), "simhash")
+    return linked(prints, max_bits, blocks).select("doc_id", "fp", "component_id")
+
+
+def linked(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCKS) -> DataFrame:
+    """The stored rows ``prints`` (``doc_id``, ``fp`` and others) with the ``component_id`` of each."""
+    if not max_bits < blocks <= 64:
+        raise ValueError("blocks must exceed max_bits")
     nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "simhash-nodes")
     known = nodes.where("node IS NOT NULL")
     keyed = known.selectExpr("node", f"explode({block_keys(max_bits, blocks)}) AS key")
@@ -104,15 +109,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
         nodes.join(groups, "node", "left").selectExpr("fp", "coalesce(component, node) AS component_id"),
         "simhash-groups",
     )
-    return prints.join(classes, "fp").select("doc_id", "fp", "component_id")
+    return prints.join(classes, "fp")
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` that stand for their near-duplicate group: one document of each.
+    """The rows of ``docs`` that stand for their near-duplicate group: one row of each.
 
-    The smallest ``doc_id`` of a group stays with all its columns. Rows without a
-    ``doc_id`` can't be told apart and stay.
+    The smallest ``doc_id`` of a group stays with all its columns; where several texts
+    have that id, one of them, and of equal rows one. Rows without a ``doc_id`` stay only
+    where no row of their group has one.
     """
-    gone = (near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
-            .where("component_id <> doc_id").select("doc_id").distinct())
-    return docs.join(gone, "doc_id", "left_anti")
+    prepare_for_texts(docs.sparkSession)
+    told_by = ["doc_id", "text_id"]
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("text_id"),
+                                fingerprint(docs["text"], shingle_words).alias("fp")), "simhash")
+    # Without any id in it, a group is a fingerprint.
+    found = stored(linked(prints, max_bits).selectExpr(
+        *told_by, "component_id", "if(component_id IS NULL, fp, 0) AS other_id"), "simhash-rows")
+    first = found.groupBy("component_id", "other_id").agg(F.expr(
+        "min_by(struct(doc_id, text_id), struct(doc_id IS NULL, doc_id, text_id)) AS first"))
+    keys = (found.alias("r").join(first.alias("g"), F.expr("r.component_id <=> g.component_id AND r.other_id = g.other_id"))
+            .selectExpr("r.doc_id", "r.text_id", "r.doc_id <=> first.doc_id AND r.text_id = first.text_id AS stays"))
+    keys = stored(keys.groupBy(*told_by).agg(F.first("stays").alias("stays"), F.count("*").alias("rows"))
+                  .where("NOT stays OR rows > 1"), "simhash-copies")
+    same = F.expr("d.doc_id <=> k.doc_id AND xxhash64(d.text) = k.text_id")
+    rest = docs.alias("d").join(keys.alias("k"), same, "left_anti")
+    repeated = keys.where("stays")
+    if repeated.isEmpty():
+        return rest
+    return rest.unionAll(docs.alias("d").join(repeated.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "text"]))

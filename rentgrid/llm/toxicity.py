@@ -77,11 +77,13 @@ def fit_linear(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps
 
     ``prior`` is the share of positives among unlabelled rows. The risk is
     ``prior * P(+) + max(0, U(-) - prior * P(-))`` with the logistic loss; where the
-    second part is negative, its gradient is followed backwards.
+    second part is negative, its gradient is followed backwards. Single steps still move much
+    at the end, so the model is the mean over the second half of them. Last, the bias is set
+    so that a margin of 0 is the cut with the fewest expected errors.
     """
     draw = np.random.default_rng(seed)
     weights = np.zeros(positive.shape[1] + 1)
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    mean, square, summed = np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(weights)
     weights[-1] = np.log(prior / (1 - prior))
 
     def sigmoid(z: np.ndarray) -> np.ndarray:
@@ -100,7 +102,26 @@ def fit_linear(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps
         grad[:-1] += decay * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * grad, 0.999 * square + 0.001 * grad**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return weights[:-1], float(weights[-1])
+        if step > steps // 2:
+            summed += weights
+    weights = summed / (steps - steps // 2)
+    at_p, at_u = (rows @ weights[:-1] + weights[-1] for rows in (positive, unlabelled))
+    return weights[:-1], float(weights[-1] - best_cut(at_p, at_u, prior))
+
+
+def best_cut(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> float:
+    """The margin above which texts are best taken for toxic.
+
+    Missed texts are ``prior`` times the missed share of positives; false alarms are what
+    unlabelled texts have above the cut, less the toxic ones among them.
+    """
+    positive, unlabelled = np.sort(positive), np.sort(unlabelled)
+    caught = 1 - np.arange(len(positive)) / len(positive)
+    alarms = 1 - np.searchsorted(unlabelled, positive) / len(unlabelled)
+    # Of equally good cuts, the highest leaves the most clean texts alone.
+    best = positive[::-1][np.argmin((alarms - 2 * prior * caught)[::-1])]
+    below = np.concatenate((positive[positive < best], unlabelled[unlabelled < best]))
+    return float((best + below.max()) / 2 if len(below) else best - 1)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,6 +44,15 @@ def test_near_duplicates_by_brute_force(spark):
     assert simhash.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    long = " ".join(f"w{n}" for n in range(300))
+    rows = [(1, long, "s", 0, "z"), (1, long, "s", 0, "z"), (2, long, "s", 0, "z"), (None, long.upper(), "s", 0, "z"),
+            (2, "another text of the same id", "s", 0, "z"), (None, "without any id", "s", 0, "z"), (None, "without any id", "t", 0, "z"),
+            (3, None, "s", 0, "z"), (4, "", "s", 0, "z")]
+    got = sorted((r.doc_id or 0, r.text) for r in simhash.keep_one(spark.createDataFrame(rows, DOCS)).collect())
+    assert got == [(0, "without any id"), (1, long), (2, "another text of the same id"), (3, None)]
+
+
 def test_mix_reaches_targets_and_repeats_small_sources(spark):
     rows = [(n, "a b c d e", "big", 9, "z") for n in range(200)] + [(1000, "x y z", None, 5, "z"), (1001, None, "small", 0, "z"),
                                                                   (1002, "p q", "small", 3, "z")]
@@ -56,7 +65,9 @@ def test_mix_reaches_targets_and_repeats_small_sources(spark):
     # Both small sources stop at three times their size; the large one gets the rest.
     assert {k: v for k, v in by_source.items()} == {(1000, 990.0): 990, (3, 9.0): 9, (2, 6.0): 6}
     taken = mixing.take(docs).collect()
-    assert sum(len(r.text.split()) for r in taken) == 1005 and len([r for r in taken if r.source is None]) == 3
+    # 990 words are 198 whole texts; texts are never cut.
+    assert len([r for r in taken if r.source == "big"]) == 198 and len([r for r in taken if r.source is None]) == 3
+    assert {tuple(r) for r in taken} <= {tuple(r) for r in rows}
     assert mixing.mix(docs.where("false")).count() == 0
 
 

@@ -205,3 +205,13 @@ def test_copies_of_an_article_keep_text_that_others_lack(dates):
     got = texts_of_one_host([page.format(*row) for row in rows])
     assert got[0] == "June 0\n\nTitle 0\n\nlong text 0 of 0"
     assert [text.split("\n\n")[1:] for text in got[5:]] == [["Copied", "a text that stands on three pages", "closing words"]] * 3
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_toxicity_cut_holds_for_every_seed(seed):
+    draw = np.random.default_rng(seed)
+    rates = lambda n, toxic: np.column_stack([draw.poisson(2 * toxic, n), draw.poisson(1 * toxic, n), draw.poisson(0.02, n), draw.poisson(1, n)])
+    clean, prior = rates(4000, False), 0.1
+    weights, bias = toxicity.fit_linear(rates(1500, True), np.concatenate((clean, rates(444, True))), prior, seed=seed)
+    assert (rates(1000, True) @ weights + bias > 0).mean() > 0.9
+    assert (clean @ weights + bias > 0).mean() < 0.01
