@@ -25,8 +25,13 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-TEXTS_A_BATCH = 500
+# What rows with whole texts need, where nothing else is set: batches for Python
+# and row groups in written files that are small next to a task's share of memory.
+TEXT_CONF = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "parquet.block.size": str(16 << 20),
+}
 
 
 def build_session(master: str = "local[*]", app_name: str = "rentgrid", **conf) -> SparkSession:
@@ -88,14 +93,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def prepare_for_texts(spark: SparkSession) -> None:
-    """Make the package importable by Python workers, and hand them whole texts in small batches.
+    """Make the package importable by Python workers, and handle whole texts in small pieces.
 
-    Spark's own 10,000 rows a batch would hold up to gigabytes of long texts; a batch
-    size that was set by the user stays.
+    Spark's own 10,000 rows a batch would hold up to gigabytes of long texts. Sizes that
+    were set by the user stay.
     """
     ship_package(spark)
-    if spark.conf.get(BATCH_ROWS) == "10000":
-        spark.conf.set(BATCH_ROWS, TEXTS_A_BATCH)
+    for key, value in TEXT_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def ship_package(spark: SparkSession) -> None:
