@@ -141,6 +141,22 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     return run(text)
 
 
+def encode_exactly(text: Column, vocabulary: Vocabulary) -> Column:
+    """``ids`` of each whole text, and whether they decode to it (``exact``); null counts as empty."""
+    held = _shared(vocabulary)
+
+    @text_udf("struct<ids: array<int>, exact: boolean>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, token = task_encoder(held.value), held.value.tokens.__getitem__
+        for texts in batches:
+            told = [t or "" for t in texts.to_pylist()]
+            ids = [np.frombuffer(row, np.int32) for row in encoder.encode(told)]
+            exact = [b"".join(map(token, own.tolist())) == t.encode("utf-8", "surrogatepass") for own, t in zip(ids, told)]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    return run(text)
+
+
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that each list of ids stands for; null counts as empty.
 

@@ -105,5 +105,6 @@ def take(docs: DataFrame, seed: int = 0) -> DataFrame:
     plan = (mix(docs, seed).where("taken > 0").groupBy("doc_id", "size").agg(F.max("taken").alias("taken"))
             .selectExpr("doc_id", "size", "cast(round(taken / size) AS int) AS copies").where("copies > 0"))
     same = F.expr(f"d.doc_id <=> p.doc_id AND {word_count('d.text')} = p.size")
-    return (docs.alias("d").join(plan.alias("p"), same)
+    # The plan is hashed, so that whole texts need no sorting.
+    return (docs.alias("d").join(plan.alias("p").hint("shuffle_hash"), same)
             .selectExpr("d.*", "explode(sequence(1, p.copies)) AS mix_copy").select(*(F.col(f"`{c}`") for c in docs.columns)))

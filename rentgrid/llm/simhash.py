@@ -133,8 +133,9 @@ def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int
     keys = stored(keys.groupBy(*told_by).agg(F.first("stays").alias("stays"), F.count("*").alias("rows"))
                   .where("NOT stays OR rows > 1"), "simhash-copies")
     same = F.expr("d.doc_id <=> k.doc_id AND xxhash64(d.text) = k.text_id")
-    rest = docs.alias("d").join(keys.alias("k"), same, "left_anti")
+    # Keys are hashed, so that whole texts need no sorting.
+    rest = docs.alias("d").join(keys.alias("k").hint("shuffle_hash"), same, "left_anti")
     repeated = keys.where("stays")
     if repeated.isEmpty():
         return rest
-    return rest.unionAll(docs.alias("d").join(repeated.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return rest.unionAll(docs.alias("d").join(repeated.alias("k").hint("shuffle_hash"), same, "left_semi").dropDuplicates(["doc_id", "text"]))
