@@ -9,7 +9,6 @@ documents, such as labels.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentgrid.llm import byte_bpe, jobs, language_spans, mixing, simhash, toxicity
 from rentgrid.session import stored
@@ -42,9 +41,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its exact text."""
     vocabulary = byte_bpe.read_vocabulary(spark, jobs.vocabulary_path())
-    rows = docs.select("doc_id", "text", byte_bpe.encode(docs["text"], vocabulary).alias("ids"))
-    same = byte_bpe.decode(F.col("ids"), vocabulary) == F.coalesce("text", F.lit("")).cast("binary")
-    return rows.select("doc_id", "ids", F.size("ids").alias("n_tokens"), same.alias("exact"))
+    rows = docs.select("doc_id", byte_bpe.encode_exactly(docs["text"], vocabulary).alias("found"))
+    return rows.selectExpr("doc_id", "found.ids", "size(found.ids) AS n_tokens", "found.exact")
 
 
 STAGES = [
