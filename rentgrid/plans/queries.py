@@ -24,6 +24,7 @@ from rentgrid.operators import geocode as GC
 from rentgrid.operators import outputs as OUT
 from rentgrid.operators import pages as P
 from rentgrid.operators import search as S
+from rentgrid.operators import valuation as V
 from rentgrid.operators.listings import union_common
 from rentgrid.plans.pipeline import AS_OF, ListingPipeline, current_pipeline
 from rentgrid.sources.tables import Tables
@@ -430,6 +431,14 @@ def geocode_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return GC.geocode_outliers(p.bronze_with_queries(), p.answers, p.municipalities)
 
 
+def comparable_rents(spark: SparkSession, folder: str) -> DataFrame:
+    return V.comparable_rents(_current(spark, folder).unified)
+
+
+def rent_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return V.rent_estimates(ListingPipeline(spark, folder).unified, AS_OF)
+
+
 def agency_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
     return AN.agency_listing_counts(_current(spark, folder).unified)
 
