@@ -53,6 +53,46 @@ def test_refresh_keeps_the_rows_of_all_cities_apart_as_the_full_build_does(spark
     assert {layer: store.versions(layer) for layer in st.LAYERS} == before
 
 
+@pytest.fixture()
+def later_page(spark, two_cities):
+    """Searches for both cities; the page of funes arrives by the second call, captured before the other."""
+    path = os.path.join(two_cities, "page_snapshots.parquet")
+    rows = spark.read.parquet(path).collect()
+    requests = spark.read.parquet(os.path.join(two_cities, "search_requests.parquet")).collect()
+    schema = spark.read.parquet(os.path.join(two_cities, "search_requests.parquet")).schema
+    both = [r.asDict() | {"cities": ["rosario", "funes"]} for r in requests]
+    spark.createDataFrame(both, schema).write.mode("overwrite").parquet(os.path.join(two_cities, "search_requests.parquet"))
+
+    def store(funes):
+        kept = [r.asDict() | {"fetched_at": NOON - dt.timedelta(hours=1) if "funes" in r.url else r.fetched_at}
+                for r in rows if funes or "funes" not in r.url]
+        spark.createDataFrame(kept, "url string, html string, status int, fetched_at timestamp").write.mode("overwrite").parquet(path)
+
+    return store
+
+
+def test_refresh_after_a_new_page_or_a_stop_gives_each_row_once(spark, two_cities, later_page, scratch, monkeypatch):
+    root = os.path.join(scratch, "store")
+    later_page(False)
+    assert sorted(r.id for r in st.incremental_refresh(spark, two_cities, root).collect()) == ["1", "2"]
+    later_page(True)
+    replace = st.LY.replace_pairs
+
+    def stop_at_silver(store, layer, *rest):
+        if layer.startswith("silver"):
+            raise InterruptedError
+        return replace(store, layer, *rest)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(st.LY, "replace_pairs", stop_at_silver)
+        with pytest.raises(InterruptedError):
+            st.refresh_store(spark, two_cities, root)
+    key = lambda rows: sorted((r.id, r.cidade) for r in rows.collect())
+    got = key(st.incremental_refresh(spark, two_cities, root))
+    assert got == key(q.unified_listings(spark, two_cities)) and [i for i, _ in got] == ["1", "2", "3"]
+    assert LayerStore(spark, root).read("bronze_a").count() == q.bronze_build_a(spark, two_cities).count()
+
+
 def test_known_answers_change_nothing(spark, scratch):
     answers = spark.createDataFrame([("a", 1.0, 2.0, NOON), ("b", None, None, NOON)],
                                     "geo_query string, latitude double, longitude double, resolved_at timestamp")
