@@ -24,8 +24,6 @@ TOP_TERMS = 50
 SCALE_DIGITS = 9
 SMOOTHING = 5
 HELD_TERMS = 400_000
-#: Most kept terms that are sent to every executor; more are joined by digest.
-SENT_TERMS = 1_000_000
 
 # A term is made of letters A-Z in either case and of characters beyond ASCII. All other
 # bytes become spaces, and letters are lower-cased, so terms are what bytes.split() returns.
@@ -150,8 +148,6 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
         holders = counts.where("source IS NULL")
         kept = stored(holders.groupBy("lang", "digest").agg(F.sum("n").alias("documents"))
                       .where(F.col("documents") >= least_documents).select("lang", "digest"), "kept-terms")
-        # Sent to the counts, kept terms spare shuffling all those that are rare.
-        kept = F.broadcast(kept) if kept.count() <= SENT_TERMS else kept
         texts = holders.select("lang", "digest", "term").join(kept, ["lang", "digest"], "left_semi")
         # Terms that share a digest are nearly always none, and few where there are any.
         mixed = (texts.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
