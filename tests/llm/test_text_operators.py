@@ -37,6 +37,13 @@ def test_tokens_are_those_of_the_rank_file_and_decode_to_the_text(spark, odd):
         assert row.at == other.decode_with_offsets(row.ids)[1]
 
 
+def test_checked_tokens_are_the_same_tokens(spark, odd):
+    vocabulary = byte_bpe.read_vocabulary(spark, jobs.vocabulary_path())
+    rows = odd.select(byte_bpe.encode(odd["text"], vocabulary).alias("ids"),
+                      byte_bpe.encode_exactly(odd["text"], vocabulary).alias("found")).collect()
+    assert len(rows) == len(ODD) and all(r.found.exact and r.found.ids == r.ids for r in rows)
+
+
 def test_license_phrases_by_brute_force(odd):
     for row in odd.select("text", license_scan.licenses(odd["text"]).alias("got")).collect():
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (row.text or "").translate({n: n + 32 for n in range(65, 91)}))
