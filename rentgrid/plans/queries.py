@@ -21,6 +21,7 @@ from rentgrid.operators import analytics as AN
 from rentgrid.operators import fields as FL
 from rentgrid.operators import gazetteer as GZ
 from rentgrid.operators import geocode as GC
+from rentgrid.operators import market as M
 from rentgrid.operators import outputs as OUT
 from rentgrid.operators import pages as P
 from rentgrid.operators import search as S
@@ -439,6 +440,18 @@ def rent_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return V.rent_estimates(ListingPipeline(spark, folder).unified, AS_OF)
 
 
+def time_on_market(spark: SparkSession, folder: str) -> DataFrame:
+    return M.time_on_market(ListingPipeline(spark, folder).unified)
+
+
+def rent_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return M.rent_shifts(ListingPipeline(spark, folder).unified)
+
+
+def best_offers(spark: SparkSession, folder: str) -> DataFrame:
+    return M.best_offers(_search_results(spark, folder)[1])
+
+
 def agency_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
     return AN.agency_listing_counts(_current(spark, folder).unified)
 
