@@ -24,7 +24,7 @@ PEERS_WITHIN_KM = 1.0
 CELL_PLACES = 2000
 
 
-def _in_space(latitude: str, longitude: str) -> dict[str, str]:
+def in_space(latitude: str, longitude: str) -> dict[str, str]:
     """SQL for a place's position in km from the Earth's centre, along three axes."""
     normal = f"{RADIUS_KM}D / sqrt(1 - {ECCENTRICITY2}D * pow(sin(radians({latitude})), 2))"
     return {"x": f"{normal} * cos(radians({latitude})) * cos(radians({longitude}))",
@@ -60,7 +60,7 @@ def comparable_rents(listings: DataFrame, within_km: float = PEERS_WITHIN_KM, ce
     at = ["tipo_imovel", "latitude", "longitude"]
     side = within_km + 0.001
     places = rows.groupBy(*at).agg(F.count("*").alias("n"), F.sum("rent_per_m2").alias("total"))
-    places = places.selectExpr("*", *(f"{sql} AS {c}" for c, sql in _in_space("latitude", "longitude").items()))
+    places = places.selectExpr("*", *(f"{sql} AS {c}" for c, sql in in_space("latitude", "longitude").items()))
     places = stored(places.selectExpr("*", *(f"cast(floor({c} / {side}D) AS long) AS c{c}" for c in "xyz")), "places")
     cube = ["tipo_imovel", "cx", "cy", "cz"]
     parts = places.groupBy(*cube).agg(F.expr(f"cast(ceil(count(*) / {cell_places}) AS int) AS parts"))
@@ -79,7 +79,7 @@ def comparable_rents(listings: DataFrame, within_km: float = PEERS_WITHIN_KM, ce
 
     # The few rows of the listing itself, each with whether it lies within reach.
     own = Window.partitionBy("base", "id", "tipo_imovel")
-    spaced = rows.withColumn("p", F.expr("struct(" + ", ".join(f"{sql} AS {c}" for c, sql in _in_space("latitude", "longitude").items())
+    spaced = rows.withColumn("p", F.expr("struct(" + ", ".join(f"{sql} AS {c}" for c, sql in in_space("latitude", "longitude").items())
                                          + ", rent_per_m2)"))
     known = spaced.withColumn("own", F.collect_list("p").over(own)).withColumn(
         "own", F.expr(f"filter(own, o -> {_near('p', 'o', within_km)})"))
