@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rentgrid import schemas
 from rentgrid.config import EXTRA_LOCATIONS
+from rentgrid.functions.sqltext import normalize_name as normalize_name_sql
 from rentgrid.functions.text import lower_fold, normalize_name
 
 
@@ -196,6 +197,35 @@ def province_lookup(cities: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return with_province(cities.select("cidade").distinct(), gazetteer).select("cidade", "estado")
 
 
+#: Edits between a city's spelling and a name that may be meant: this many, and one for each so many letters.
+MOST_EDITS = 2
+LETTERS_AN_EDIT = 5
+
+
+def town_suggestions(lookup: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Gazetteer names nearest in spelling to each city of ``lookup`` that has no province.
+
+    Case, accents and hyphens for spaces don't count. Two spellings at most two edits apart become
+    equal by deleting up to two letters of each, so they are joined on what such deletions
+    leave instead of comparing every city with every name.
+    """
+    def spelling(column: str) -> str:
+        return f"replace({normalize_name_sql(column)}, ' ', '-')"
+
+    def shorter(text: str, at: str) -> str:
+        """The text without each of its letters in turn, and the text itself."""
+        return f"transform(sequence(0, length({text})), {at} -> concat(left({text}, {at}), substring({text}, {at} + 2)))"
+
+    left = f"explode(array_distinct(flatten(transform({shorter('spelling', 'i')}, s -> {shorter('s', 'j')})))) AS left_over"
+    cities = lookup.where("estado = ''").selectExpr("cidade", f"{spelling('cidade')} AS spelling").selectExpr("cidade", "spelling AS written", left)
+    names = gazetteer.where("nome IS NOT NULL").selectExpr("nome", "provincia", f"{spelling('nome')} AS spelling").selectExpr("*", left)
+    met = cities.join(names, "left_over").select("cidade", "written", "nome", "provincia", "spelling").distinct()
+    close = met.selectExpr("*", "levenshtein(written, spelling) AS edits").where(
+        f"edits <= least({MOST_EDITS}, length(written) div {LETTERS_AN_EDIT})")
+    nearest = F.min("edits").over(Window.partitionBy("cidade"))
+    return close.withColumn("nearest", nearest).where("edits = nearest").select("cidade", "nome", "provincia", "edits")
+
+
 def location_options(gazetteer: DataFrame) -> DataFrame:
     """Gazetteer names as slugs plus the fixed extras, sorted by code point.
 

@@ -183,6 +183,10 @@ def province_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return GZ.province_lookup(cities, p.gazetteer)
 
 
+def town_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return GZ.town_suggestions(province_lookup(spark, folder), ListingPipeline(spark, folder).gazetteer)
+
+
 def location_options(spark: SparkSession, folder: str) -> DataFrame:
     return GZ.location_options(ListingPipeline(spark, folder).gazetteer)
 

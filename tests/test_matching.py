@@ -65,5 +65,5 @@ def test_copies_are_found_and_each_ad_shows_one_flat(spark):
 def test_one_row_per_ad(spark):
     rows = [("portal_a", "1", city, "casas", "b", "$", 1.0, 1.0, 1.0, 1.0, None, None, note) for city, note in [("d", "2nd"), ("c", "1st"), ("c", "1st")]]
     rows += [("portal_z", "1", *rows[0][2:]), ("portal_z", None, *rows[0][2:])]
-    got = M.one_row_per_ad(spark.createDataFrame(rows, AD)).collect()
+    got = M.one_row_per_ad(spark.createDataFrame(rows, AD).withColumnRenamed("bairro", "endereco")).collect()
     assert sorted((r.base, r.id, r.cidade, r.note) for r in got) == [("portal_a", "1", "c", "1st"), ("portal_z", "1", "d", "2nd")]
