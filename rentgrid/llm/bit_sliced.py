@@ -9,6 +9,8 @@ tie at the last place are told apart by their ids.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from rentgrid.session import prepare_for_texts, stored
 
 SCALE = 256
+#: Bits of the largest integer component; sums of such products still fit 38 digits.
+LARGEST_BITS = 56
 #: Components that a block of the index holds at most, and queries that one task answers at once.
 BLOCK_VALUES = 4_194_304
 QUERIES_AT_ONCE = 256
@@ -27,13 +31,14 @@ INDEX = "block int, size int, rows int, ids binary, lowest binary, places int, s
 def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id, size, vector`` with components ``floor(scale * x)``.
 
-    Vectors that are null or empty, or that hold a null, a component that is not finite or
-    one of over 31 bits, are left out.
+    Vectors that are null or empty, or that hold a null or a component that is not finite, are
+    left out. So are those with an integer component of over 56 bits, whose products no
+    number type of Spark holds.
     """
     return (
         vectors.selectExpr("cast(vec_id as long) AS vec_id", "cast(embedding as array<double>) AS x")
         .where("vec_id IS NOT NULL AND size(x) > 0")
-        .where(f"forall(x, v -> v IS NOT NULL AND NOT isnan(v) AND abs(v) < {2**31 / scale})")
+        .where(f"forall(x, v -> v IS NOT NULL AND NOT isnan(v) AND abs(v) < {2**LARGEST_BITS / scale})")
         .selectExpr("vec_id", "size(x) AS size", f"transform(x, v -> cast(floor({scale} * v) as long)) AS vector")
     )
 
@@ -42,6 +47,12 @@ def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
     return np.concatenate([c.flatten().to_numpy() for c in column.chunks]).reshape(-1, size)
 
 
+def _dot(a: np.ndarray, b: np.ndarray) -> int:
+    """Exact inner product, with whole numbers of any size where 63 bits may not do."""
+    largest = int(np.abs(a).max(initial=0)) * int(np.abs(b).max(initial=0)) * len(a)
+    return int(a @ b) if largest < 2**63 else sum(x * y for x, y in zip(a.tolist(), b.tolist()))
+
+
 def _bitmaps(bits: np.ndarray) -> np.ndarray:
     """Bitmaps, along the last axis, of 64-bit words."""
     pad = -bits.shape[-1] % 64
@@ -126,14 +137,14 @@ class _Block:
         self.slices = np.frombuffer(row["slices"], np.uint64).reshape(row["size"], row["places"], -1)
         self.all = _bitmaps(np.ones(row["rows"], np.uint8))
 
-    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, list[Decimal]]:
         """Ids and scores of the best ``k`` vectors other than ``own``.
 
         A negative weight is made positive by counting down from the highest value that
         a component's places can hold, which inverts its bitmaps.
         """
         places = self.slices.shape[1]
-        base = int(query @ self.lowest) + sum(min(0, int(q)) for q in query) * ((1 << places) - 1)
+        base = _dot(query, self.lowest) + sum(min(0, int(q)) for q in query) * ((1 << places) - 1)
         weights = np.abs(query)
         maps = np.where((query < 0)[:, None, None], ~self.slices, self.slices)
         columns: dict[int, list[np.ndarray]] = {}
@@ -147,9 +158,11 @@ class _Block:
             among[n // 64] &= ~(np.uint64(1) << np.uint64(n % 64))
         rows = top_rows(scores, among, k)
         words, shift = rows // 64, (rows % 64).astype(np.uint64)
-        sums = sum((((bits[words] >> shift) & np.uint64(1)).astype(np.int64) << p for p, bits in enumerate(scores)),
-                   np.zeros(len(rows), np.int64))
-        return self.ids[rows], sums + base
+        sums = [base] * len(rows)
+        for place, bits in enumerate(scores):
+            for n in np.flatnonzero(bits[words] >> shift & np.uint64(1)):
+                sums[n] += 1 << place
+        return self.ids[rows], [Decimal(s) for s in sums]
 
 
 def top_k(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -157,7 +170,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     ``queries`` has ``vec_id``, ``size`` and ``vector`` as from ``integer_vectors``. Only
     vectors of the query's size are compared, and none with the query's own id. Ties go
-    to the smaller ``vec_id``; with fewer candidates than ``k``, all are returned.
+    to the smaller ``vec_id``; with fewer candidates than ``k``, all are returned. A score
+    that a long can't hold is null, but ranked by its true value.
     """
     index = stored(index, "bit-slices")
     groups = -(-queries.count() // QUERIES_AT_ONCE) or 1
@@ -165,7 +179,7 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     asked = (queries.withColumn("asked_part", F.expr(f"cast(pmod(xxhash64(vec_id, 1), {groups}) as int)"))
              .join(blocks, F.expr("size = asked_size")).drop("size"))
     held = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    kind = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+    kind = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.decimal128(38))])
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
@@ -173,12 +187,13 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             block = _Block(row)
             for own, query in zip(right.column("vec_id").to_pylist(), _matrix(right.column("vector"), row["size"])):
                 ids, scores = block.search(query, own, k)
-                found.append(pa.Table.from_arrays([pa.array(np.full(len(ids), own)), pa.array(ids), pa.array(scores)],
+                found.append(pa.Table.from_arrays([pa.array(np.full(len(ids), own)), pa.array(ids), pa.array(scores, kind.field("score").type)],
                                                   schema=kind))
         return pa.concat_tables(found) if found else kind.empty_table()
 
     best = held.groupBy("size", "block", "part").cogroup(
         asked.groupBy("asked_size", "asked_block", "asked_part")
-    ).applyInArrow(search, "query_id long, vec_id long, score long")
+    ).applyInArrow(search, "query_id long, vec_id long, score decimal(38, 0)")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return (best.select("query_id", rank.alias("rank"), "vec_id", F.expr("try_cast(score AS long)").alias("score"))
+            .where(F.col("rank") <= k))

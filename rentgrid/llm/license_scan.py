@@ -25,6 +25,9 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
+# Typographic quotes, dashes, dots and spaces, which printed licenses have between their words.
+TYPOGRAPHY = re.compile("[\u00a0\u00ab\u00bb\u2000-\u206f\u3000]+")
+
 RESULT = ("struct<n_words: long, n_base: long, first_word: long, last_word: long, base_labels: string, "
           "labels: string, score: double>")
 
@@ -103,19 +106,28 @@ def places(joined: bytes, phrase: bytes) -> Iterator[int]:
         at = joined.find(phrase, at + 1)
 
 
+def split_words(text: str) -> tuple[list[bytes], bytes]:
+    """The words of a text, and all of them with a space around each."""
+    words = text.encode("utf-8", "replace").translate(WORD_BYTES).split()
+    return words, b" " + b" ".join(words) + b" "
+
+
 def scan_text(text: str | None, phrases: Mapping[bytes, str], automata: list[Automaton]) -> dict:
-    words = (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
-    joined = b" " + b" ".join(words) + b" "
+    text = text or ""
+    words, joined = split_words(text)
+    n_words = len(words)
     found: list[tuple[int, str]] = [(n, label) for phrase, label in phrases.items() for n in places(joined, phrase)]
     base = {label for _, label in found}
     labels, longest = set(base), 4 * bool(base)
+    if TYPOGRAPHY.search(text):
+        words, joined = split_words(TYPOGRAPHY.sub(" ", text))
     for automaton in automata:
         for start in places(joined, automaton.opening):
             if accepted := automaton.accept(words, start):
                 labels.add(automaton.label)
                 longest = max(longest, accepted)
     return {
-        "n_words": len(words), "n_base": len(found),
+        "n_words": n_words, "n_base": len(found),
         "first_word": min(found)[0] if found else None, "last_word": max(found)[0] if found else None,
         "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(labels)),
         "score": 1 - 1 / (1 + longest),
@@ -131,6 +143,7 @@ def licenses(text: Column, phrases: Mapping[str, str] | None = None,
     ``base_labels`` of those phrases; ``labels`` with those of accepted templates added,
     both distinct, sorted and joined by commas; ``score``, which is 0 without any license
     and nears 1 with the length of the longest accepted wording. A null text is empty.
+    Templates see typographic quotes and dashes as spaces; phrases see them as letters.
     """
     spelled = {b" " + k.encode().translate(WORD_BYTES).strip() + b" ": v for k, v in (phrases or PHRASES).items()}
     automata = [compile_template(k, t) for k, ts in (templates or TEMPLATES).items() for t in ts]

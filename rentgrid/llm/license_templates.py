@@ -36,7 +36,9 @@ TEMPLATES = {
     ),
     "gpl": (
         """gnu general public license <<optional>> as published by the free software foundation <<end>>
-        <<optional>> either <<end>> version <<optional>> 2 <<end>> <<optional>> 3 <<end>>""",
+        <<optional>> either <<end>> version 2""",
+        """gnu general public license <<optional>> as published by the free software foundation <<end>>
+        <<optional>> either <<end>> version 3""",
     ),
     "isc": (
         """permission to use copy modify and <<optional>> or <<end>> distribute this software for any purpose with or

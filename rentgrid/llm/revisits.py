@@ -51,11 +51,13 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
     Of responses at one instant the one with the largest ``record_id`` counts; one at the
     revisit's own instant isn't earlier. Revisits without URL or time are missing theirs.
+    A response stored several times counts once, and one without ``record_id`` not at all;
+    every row of a revisit is returned.
     """
     rows = captures.where("status IN (200, 304)").selectExpr(
         "record_id", "url", "captured_at", "status", "headers", f"{canonical_url('url')} AS page",
         f"cast(floor(unix_timestamp(captured_at) / {SPAN_SECONDS}) as long) AS span")
-    full = F.expr("if(status = 200 AND page IS NOT NULL AND captured_at IS NOT NULL, struct(captured_at, record_id), null)")
+    full = F.expr("if(status = 200 AND page IS NOT NULL AND captured_at IS NOT NULL AND record_id IS NOT NULL, struct(captured_at, record_id), null)")
     # The last response of each span, and from it the last one before each span.
     latest = rows.groupBy("page", "span").agg(F.max(full).alias("latest"))
     before = latest.select("page", "span", F.last("latest", ignorenulls=True).over(
@@ -67,7 +69,13 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         .alias("r").join(before.alias("b"), F.expr("r.page = b.page AND r.span = b.span"), "left")
         .selectExpr("r.record_id", "r.url", "r.captured_at", "r.headers AS sent", "coalesce(own, carried).record_id AS found_id")
     )
-    stored = rows.where("status = 200").selectExpr("record_id AS response_id", "headers AS held")
+    # Repeated records that differ are told apart by time, URL and headers, so reruns agree.
+    copies = Window.partitionBy("response_id").orderBy(F.desc("captured_at"), "url", F.to_json("held"))
+    stored = (
+        rows.where("status = 200 AND record_id IS NOT NULL")
+        .selectExpr("record_id AS response_id", "headers AS held", "captured_at", "url")
+        .withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("response_id", "held")
+    )
     etags, dates = (f"{_weak(f'sent[{name!r}]')} = {_weak(f'held[{name!r}]')}" for name in ("etag", "last-modified"))
     kept = ", ".join(f"'{name}'" for name in KEPT_HEADERS)
     return (

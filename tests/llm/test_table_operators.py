@@ -1,6 +1,7 @@
 """Operators on whole tables against brute force, with rows made up for the tests."""
 
 import datetime as dt
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -85,6 +86,23 @@ def test_top_rows_by_brute_force(spark):
     assert {tuple(r) for r in got} == want
 
 
+def test_large_components_are_ranked_exactly(spark):
+    vectors = [[1.0, 2.0], [9e6, -9e6], [9e6, -8999999.5], [2.0**46, 1.0], [2.0**46, -(2.0**46)], [1e300, 0.0]]
+    whole = bit_sliced.integer_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"))
+    got = bit_sliced.top_k(bit_sliced.build_index(whole), whole, 5).collect()
+    x = [[math.floor(256 * v) for v in vector] for vector in vectors[:5]]
+    want = set()
+    for q, query in enumerate(x):
+        scores = [(-sum(a * b for a, b in zip(query, other)), n) for n, other in enumerate(x) if n != q]
+        want |= {(q, rank, n, -s if abs(s) < 2**63 else None) for rank, (s, n) in enumerate(sorted(scores), 1)}
+    assert {tuple(r) for r in got} == want
+
+
+def test_no_vectors_have_no_neighbours(spark):
+    none = bit_sliced.integer_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>"))
+    assert bit_sliced.top_k(bit_sliced.build_index(none), none).count() == 0
+
+
 @pytest.mark.parametrize("a, b, same", [
     ("http://www.x.example:80/a/?b=1&a=2#t", "https://X.example/a?a=2&b=1", True), ("http://x.example/A", "http://x.example/a", False)])
 def test_canonical_urls(spark, a, b, same):
@@ -106,3 +124,15 @@ def test_revisits_take_the_latest_earlier_response(spark):
         3: (1, "resolved"), 4: (None, "changed"), 5: (2, "unchecked"), 6: (None, "missing"), 7: (None, "missing"),
         8: (None, "missing")}
     assert got[3].headers == {"etag": "W/a", "content-length": "9", "date": "4"}
+
+
+def test_repeated_responses_return_a_revisit_once(spark):
+    at = dt.datetime(2026, 1, 1)
+    response = (1, "http://x.example/", at, 200, {"etag": "a"})
+    rows = [response, response, (None, "http://x.example/", at + dt.timedelta(hours=1), 200, {"etag": "b"}),
+            (2, "http://x.example/", at + dt.timedelta(hours=2), 304, {"etag": "a"})]
+    captures = spark.createDataFrame(
+        rows, "record_id long, url string, captured_at timestamp, status int, headers map<string, string>")
+    got = revisits.resolve_revisits(captures).collect()
+    assert [(r.record_id, r.response_id, r.outcome) for r in got] == [(2, 1, "resolved")]
+    assert revisits.resolve_revisits(captures.where("false")).count() == 0

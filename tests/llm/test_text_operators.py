@@ -73,6 +73,23 @@ def test_licenses_need_their_whole_wording(label, changed):
     assert labels(text.replace(changed, "some other words")) == "" and labels(text[:text.index(changed)]) == ""
 
 
+def test_license_text_in_typographic_quotes():
+    template = license_scan.TEMPLATES["mit"][-1]
+    text = " ".join(re.sub(r"<<optional>>.*?<<end>>|<<any \d+>>", " ", template, flags=re.S).split())
+    printed = text.replace("as is", "\u201cas is\u201d").replace("non infringement", "non\u2011infringement")
+    automata = [license_scan.compile_template("mit", template)]
+    assert printed != text and license_scan.scan_text(printed, {}, automata)["labels"] == "mit"
+    assert license_scan.scan_text("cc\u2019by nc", {b" cc by nc ": "cc-by-nc"}, [])["n_base"] == 0
+
+
+@pytest.mark.parametrize("text, label", [
+    ("GNU General Public License, version 3", "gpl"), ("GNU General Public License version two", ""),
+    ("gnu general public license as published by the free software foundation, either version 2 or later", "gpl")])
+def test_gpl_needs_a_version(text, label):
+    automata = [license_scan.compile_template("gpl", t) for t in license_scan.TEMPLATES["gpl"]]
+    assert license_scan.scan_text(text, {}, automata)["labels"] == label
+
+
 def test_json_license_is_not_mit():
     mit = " ".join(re.sub(r"<<optional>>.*?<<end>>|<<any \d+>>", " ", license_scan.TEMPLATES["mit"][-1], flags=re.S).split())
     text = mit.replace(" the software is provided", " the software shall be used for good not evil the software is provided")
