@@ -1,22 +1,24 @@
 """Main text of web pages by wrappers inferred for each host.
 
 Pages of one host come from few templates. A page is read as a row of text blocks,
-each with the path of elements around it, and the rows of a host are aligned one
-after another: where texts differ there is a slot, where blocks are missing on one
-side they are optional, and blocks that follow each other alike are a repeated group.
-The resulting wrapper is a regular expression without alternatives. It tells which
-texts belong to the template; all others are the page's main text.
+each with the path of elements around it, and the rows of alike pages are aligned one
+after another: where texts differ there is a slot, blocks that follow each other alike
+are a repeated group, and whatever only some pages have is an optional group. The
+resulting wrapper is a regular expression without alternatives. It tells which element
+holds the main text and which texts in it belong to the template.
 """
 
 from __future__ import annotations
 
 import json
 import re
-import zlib
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from difflib import SequenceMatcher
+from dataclasses import dataclass
+from hashlib import blake2b
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,10 +27,10 @@ from pyspark.sql import functions as F
 from rentgrid.llm.udfs import text_udf
 from rentgrid.session import prepare_for_texts, stored
 
-# Elements whose whole content is no main text.
-OUTSIDE = frozenset(
-    "head nav header footer aside form button select textarea script style noscript template iframe svg "
-    "object canvas dialog menu".split())
+# Elements whose content is never shown as text of the page.
+HIDDEN = frozenset("head button select textarea script style noscript template iframe svg object canvas".split())
+# Elements that hold no main text, unless most of the host's text is in them.
+OUTSIDE = frozenset("nav header footer aside form dialog menu".split())
 # Words in class, id or role that mark such content on any other element.
 MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|alert|popup|modal|"
@@ -40,91 +42,116 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "html body main article section div p ul ol li dl dt dd table thead tbody tfoot tr td th caption pre blockquote "
-    "figure figcaption address details summary fieldset hr center".split()) | HEADINGS | OUTSIDE
+    "figure figcaption address details summary fieldset hr center".split()) | HEADINGS | OUTSIDE | HIDDEN
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that an element of the same set ends when its own end tag is missing.
 ENDED_BY_NEXT = (frozenset(["p", *HEADINGS]), frozenset(["li"]), frozenset(["dt", "dd"]), frozenset(["td", "th"]), frozenset(["tr"]))
+# Parts of class names that differ from page to page, or that would be read as parts of a path.
+VARYING = re.compile(r"[/!]|\d{3,}")
 
 #: Pages of different content that must share a text before it counts as a part of the template.
 TEMPLATE_PAGES = 3
-#: Longest texts by which pages are told apart, and pages that are remembered for each shared text.
-TOLD_BY = 8
-HELD_PAGES = 16
 LONGEST_GROUP = 4
+#: How much less text counts for each marked element around it when the main element is looked for.
+MARK_COSTS = 32
+#: Parts in which the wrappers of one host are aligned before they meet.
+HOST_PARTS = 32
 #: Largest table of rules that is sent to every executor; a larger one is joined by host.
 SENT_BYTES = 32_000_000
-HELD_HOSTS = 10_000
+HELD_LAYOUTS = 10_000
+
+
+@dataclass(frozen=True)
+class Block:
+    """A text with the path of elements around it; names of marked elements begin with ``!``."""
+
+    path: str
+    text: str
+    unlinked: int
 
 
 class _Blocks(HTMLParser):
-    """Text blocks outside of menus, adverts and the like, with their paths."""
+    """Text blocks of a page in order."""
 
-    def __init__(self):
+    def __init__(self, marked: bool):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
-        self.blocks: list[tuple[str, str]] = []
+        self.marked = marked
+        self.open: list[tuple[str, str]] = []
+        self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.outside = 0
+        self.hidden = self.unlinked = 0
+        self.link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "a":
+            self.link = True
         if tag not in BLOCKS:
             if tag == "br":
                 self.parts.append(" ")
             elif tag not in EMPTY and self.marks(tag, attrs):
-                self.enter(tag, tag, True)
+                self.enter(tag, "")
             return
         self.end_block()
         if tag == "hr":
             return
+        if tag == "body" and self.open and self.open[-1][0] == "head":
+            self.leave(len(self.open) - 1)
         for group in ENDED_BY_NEXT:
             if self.open and (tag in group or "p" in group) and self.open[-1][0] in group:
                 self.leave(len(self.open) - 1)
-        names = " ".join(v for k, v in attrs if k == "class" and v)
-        self.enter(tag, f"{tag}.{'.'.join(names.split())}" if names else tag, self.marks(tag, attrs))
+        names = "" if tag in ROOTS else VARYING.sub("#", " ".join(v for k, v in attrs if k == "class" and v))
+        self.enter(tag, "" if tag in HIDDEN else "!" * self.marks(tag, attrs) + ".".join([tag, *names.split()]))
 
     def marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ROOTS and not (tag == "article" and attrs):
+        if not self.marked or tag in ROOTS and not (tag == "article" and attrs):
             return False
-        if tag == "header" and any(t == "article" for t, _, _ in self.open):
+        if tag == "header" and any(t == "article" for t, _ in self.open):
             return False
         return tag in OUTSIDE or any(k in ("class", "id", "role") and v and MARKED.search(v) for k, v in attrs)
 
-    def enter(self, tag: str, name: str, outside: bool) -> None:
-        self.open.append((tag, name, outside))
-        self.outside += outside
+    def enter(self, tag: str, name: str) -> None:
+        """Open an element; one without ``name`` hides its content."""
+        self.open.append((tag, name))
+        self.hidden += not name
 
     def leave(self, at: int) -> None:
-        self.outside -= sum(outside for _, _, outside in self.open[at:])
+        self.hidden -= sum(not name for _, name in self.open[at:])
         del self.open[at:]
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.link = False
         if tag in BLOCKS:
             self.end_block()
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                self.end_block()
+                if tag in BLOCKS:
+                    self.end_block()
                 self.leave(at)
                 break
             if self.open[at][0] in ROOTS and tag not in ROOTS:
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.outside:
+        if not self.hidden:
             self.parts.append(data)
+            if not self.link:
+                self.unlinked += len(data)
 
     def end_block(self) -> None:
-        if self.parts:
-            # In an article's own header only headings are main text.
-            names = [tag for tag, _, _ in self.open]
-            text = " ".join("".join(self.parts).split())
-            if text and ("header" not in names or HEADINGS.intersection(names)):
-                self.blocks.append(("/".join(name for _, name, _ in self.open), text))
-            self.parts = []
-
-
-def read_blocks(html: str | None) -> list[tuple[str, str]]:
-    """(path, text) of each block that may be main text, in page order."""
-    parser = _Blocks()
+        text = " ".join("".join(self.parts).split())
+        if text:
+            tags = [tag for tag, _ in self.open]
+            names = [name for _, name in self.open if name]
+            if self.marked and "article" in tags and "header" in tags and not HEADINGS.intersection(tags):
+                names.append("!")  # In an article's own header only headings are main text.
+            self.blocks.append(Block("/".join(names), text, min(self.unlinked, len(text))))
+        self.parts, self.unlinked = [], 0
+
+
+def read_blocks(html: str | None, marked: bool = True) -> list[Block]:
+    """Text blocks in page order. Without ``marked``, no element is marked by its name or class."""
+    parser = _Blocks(marked)
     parser.feed(html or "")
     parser.close()
     parser.end_block()
@@ -132,30 +159,61 @@ def read_blocks(html: str | None) -> list[tuple[str, str]]:
 
 
 def text_hash(text: str) -> int:
-    return zlib.crc32(text.encode("utf-8", "replace"))
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+
+
+def marks_in(path: str) -> int:
+    return f"/{path}".count("/!")
+
+
+def leaf(path: str) -> str:
+    return path.rpartition("/")[2].lstrip("!").partition(".")[0]
+
+
+def layout(blocks: list[Block]) -> str:
+    """Path of the page's title: its highest heading, or its longest text where it has none.
+
+    Pages of one host that agree in it are taken as pages of one template.
+    """
+    headings = [b.path for b in blocks if leaf(b.path) in HEADINGS]
+    if headings:
+        return min(headings, key=lambda path: (marks_in(path), leaf(path)))
+    return max(blocks, key=weight, default=Block("", "", 0)).path
+
+
+def weight(block: Block) -> int:
+    return block.unlinked * MARK_COSTS ** max(0, 4 - marks_in(block.path))
 
 
 @dataclass(frozen=True)
 class Item:
-    """A place in a wrapper: a text that all pages share, or a slot (``text`` is None).
+    """A place in a wrapper: a text that all its pages share, or a slot (``text`` is None).
 
-    ``pages`` has some of the pages that share the text, each as the hashes of its
-    longest texts, so copies of a page count once. A slot has none.
+    An optional item stands for all that only some pages have there; its path is that of
+    the element around it. ``weight`` is the amount of text that pages have at the place.
     """
 
     path: str
     text: int | None
-    pages: tuple[tuple[int, ...], ...] = ()
+    weight: int
     optional: bool = False
     repeated: bool = False
 
 
+@dataclass(frozen=True)
+class Wrapper:
+    """Items in page order, and up to ``TEMPLATE_PAGES`` different longest texts of its pages.
+
+    Copies of a page have one longest text, so they count as one page.
+    """
+
+    subjects: tuple[int, ...]
+    items: tuple[Item, ...]
+
+
 def merge(a: Item, b: Item, repeated: bool = False) -> Item:
-    same = a.text is not None and a.text == b.text
-    pages = a.pages if same else ()
-    if same and not set(b.pages) <= set(pages):
-        pages = tuple(sorted({*pages, *b.pages}, key=hash)[:HELD_PAGES])
-    return Item(a.path, a.text if same else None, pages, a.optional or b.optional, repeated or a.repeated or b.repeated)
+    return Item(a.path, a.text if a.text == b.text else None, a.weight + b.weight, a.optional or b.optional,
+                repeated or a.repeated or b.repeated)
 
 
 def fold(items: list[Item]) -> list[Item]:
@@ -175,113 +233,200 @@ def fold(items: list[Item]) -> list[Item]:
     return items
 
 
-def page_wrapper(blocks: list[tuple[str, str]]) -> list[Item]:
-    longest = sorted({text for _, text in blocks}, key=lambda text: (-len(text), text))[:TOLD_BY]
-    page = (tuple(map(text_hash, longest)),)
-    return fold([Item(path, text_hash(text), page) for path, text in blocks])
+def page_wrapper(blocks: list[Block]) -> Wrapper:
+    longest = max((b.text for b in blocks), key=lambda text: (len(text), text), default="")
+    return Wrapper((text_hash(longest),), tuple(fold([Item(b.path, text_hash(b.text), weight(b)) for b in blocks])))
 
 
-def align(a: list[Item], b: list[Item]) -> list[Item]:
+def in_step(a: list[str], b: list[str]) -> list[tuple[int, int]]:
+    """Pairs of places at which two rows of paths agree, in order.
+
+    Common beginnings and ends are paired, and between them the longest row of paths
+    that occur once on either side, which takes little more than linear time.
+    """
+    first = len(commonprefix([a, b]))
+    last = len(commonprefix([a[first:][::-1], b[first:][::-1]]))
+    left, right = a[first:len(a) - last], b[first:len(b) - last]
+    once = [{path for path, n in Counter(side).items() if n == 1} for side in (left, right)]
+    at = {path: n for n, path in enumerate(right) if path in once[0] & once[1]}
+    ends: list[int] = []
+    rows: list[tuple] = []
+    for n, path in enumerate(left):
+        if path in at:
+            length = bisect_left(ends, at[path])
+            row = (n, at[path], rows[length - 1] if length else None)
+            ends[length:length + 1], rows[length:length + 1] = [at[path]], [row]
+    middle, row = [], rows[-1] if rows else None
+    while row:
+        middle.append((first + row[0], first + row[1]))
+        row = row[2]
+    return ([(n, n) for n in range(first)] + middle[::-1]
+            + [(len(a) - n, len(b) - n) for n in range(last, 0, -1)])
+
+
+def gather(items: list[Item]) -> Item:
+    """One optional item for all that stands between two places."""
+    around = commonprefix([i.path.split("/") for i in items])
+    return Item("/".join(around), None, sum(i.weight for i in items), optional=True)
+
+
+def align(a: Wrapper, b: Wrapper) -> Wrapper:
     """The wrapper of all pages of two wrappers."""
-    if [i.path for i in a] == [i.path for i in b]:
-        return [merge(x, y) for x, y in zip(a, b)]
+    subjects = tuple(sorted({*a.subjects, *b.subjects})[:TEMPLATE_PAGES])
+    if [(i.path, i.optional) for i in a.items] == [(i.path, i.optional) for i in b.items]:
+        return Wrapper(subjects, tuple(merge(x, y) for x, y in zip(a.items, b.items)))
+    left, right = ([n for n, i in enumerate(w.items) if not i.optional] for w in (a, b))
+    pairs = in_step([a.items[n].path for n in left], [b.items[n].path for n in right])
     out: list[Item] = []
-    match = SequenceMatcher(None, [i.path for i in a], [i.path for i in b], autojunk=False)
-    for what, i, j, k, n in match.get_opcodes():
-        if what == "equal":
-            out += [merge(x, y) for x, y in zip(a[i:j], b[k:n])]
-        else:
-            out += [replace(x, optional=True) for x in (*a[i:j], *b[k:n])]
-    return fold(out)
+    i = j = 0
+    for n, m in [(left[n], right[m]) for n, m in pairs] + [(len(a.items), len(b.items))]:
+        if between := [*a.items[i:n], *b.items[j:m]]:
+            out.append(gather(between))
+        if n < len(a.items):
+            out.append(merge(a.items[n], b.items[m]))
+        i, j = n + 1, m + 1
+    return Wrapper(subjects, tuple(out))
+
+
+def main_element(wrapper: Wrapper, title: str) -> str:
+    """Path, with a slash at its end, of the element that holds the main text; empty for the whole page.
+
+    It is around the title and holds most of the text: the outermost ``article`` or
+    ``main``, or else an element that is marked, which then was marked wrongly.
+    """
+    # Texts that all pages share say nothing about where their own text is.
+    items = [i for i in wrapper.items if i.text is None or len(wrapper.subjects) < TEMPLATE_PAGES]
+    around = title.split("/")[:-1]
+    total = sum(i.weight for i in items)
 
+    def holds_most(depth: int) -> bool:
+        path = "/".join(around[:depth]) + "/"
+        return 2 * sum(i.weight for i in items if f"{i.path}/".startswith(path)) > total
 
-def different(pages: tuple[tuple[int, ...], ...], shared: set[int]) -> int:
-    """How many of ``pages`` differ in content: in over half of their texts that aren't ``shared``."""
-    found: list[set[int]] = []
-    for page in pages:
-        own = set(page) - shared
-        if own and all(2 * len(own & other) < min(len(own), len(other)) for other in found):
-            found.append(own)
-    return len(found)
+    depth = next((n for n in range(len(around), 0, -1) if holds_most(n)), 0)
+    while depth and not around[depth - 1].startswith("!"):
+        if around[depth - 1] in ("article", "main") and not {"article", "main"}.intersection(around[:depth - 1]):
+            break
+        depth -= 1
+    return "".join(name + "/" for name in around[:depth])
 
 
-def in_article(path: str) -> bool:
-    return any(name.split(".")[0] in ("article", "main") for name in path.split("/"))
+def is_main(path: str, element: str) -> bool:
+    return path.startswith(element) and not marks_in(path[len(element):])
 
 
-def rule(wrapper: list[Item]) -> str:
-    """What a wrapper tells about its pages: hashes of the template's texts with their paths.
+def block_key(path: str, text: int) -> int:
+    return text_hash(f"{path} {text}")
 
-    Text in an ``article`` or ``main`` element is never taken for the template's.
+
+def template_texts(wrapper: Wrapper, element: str) -> list[int]:
+    """Keys of the texts in the main element that belong to the template.
+
+    All pages have them, and at least ``TEMPLATE_PAGES`` pages differ otherwise. Lines right
+    below a title that differs, such as the author's, and headings between texts that differ
+    are the article's own, even if all pages share them.
     """
-    often = [i for i in wrapper if len(i.pages) >= TEMPLATE_PAGES and not i.repeated]
-    shared = {i.text for i in often}
-    return json.dumps(sorted({text_hash(f"{i.path} {i.text}") for i in often
-                              if not in_article(i.path) and different(i.pages, shared) >= TEMPLATE_PAGES}))
+    found, begun, below_title = [], False, False
+    for item in wrapper.items if len(wrapper.subjects) >= TEMPLATE_PAGES else ():
+        if item.optional or not is_main(item.path, element):
+            continue
+        heading = leaf(item.path) in HEADINGS
+        if item.text is None or item.repeated:
+            begun, below_title = True, heading
+        elif not below_title and not (begun and heading):
+            found.append(block_key(item.path, item.text))
+    return found
 
 
-def extract(html: str | None, told: str | None) -> str:
-    """Main text of a page: all but its host's template, or all where nothing else is left."""
-    blocks = read_blocks(html)
-    template = set(json.loads(told)) if told else ()
-    kept = [text for path, text in blocks if not (template and text_hash(f"{path} {text_hash(text)}") in template)]
-    return "\n\n".join(kept or [text for _, text in blocks])
+RULES = "host string, layout string, element string, template array<long>"
+PACKED = "host string, layout string, wrapper string"
 
 
-def _pack(hosts: dict[str, list[Item]], final: bool) -> pa.RecordBatch:
-    told = [rule(w) if final else json.dumps([[i.path, i.text, i.pages, i.optional, i.repeated] for i in w])
-            for w in hosts.values()]
-    return pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(told, pa.string())], ["host", "wrapper"])
+def _pack(layouts: dict[tuple[str, str], Wrapper]) -> pa.RecordBatch:
+    packed = [json.dumps([w.subjects, [[i.path, i.text, i.weight, i.optional, i.repeated] for i in w.items]])
+              for w in layouts.values()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([k[n] for k in layouts], pa.string()) for n in (0, 1)] + [pa.array(packed, pa.string())],
+        ["host", "layout", "wrapper"])
 
 
-def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Wrappers of the hosts in one part of the pages."""
-    hosts: dict[str, list[Item]] = {}
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str], Wrapper]]:
+    """Wrappers of rows that come sorted by host and layout, aligned."""
+    last, held = None, None
     for batch in batches:
-        for host, html in zip(batch.column("host"), batch.column("html")):
-            own = page_wrapper(read_blocks(html.as_py()))
-            if own:
-                known = hosts.get(host.as_py())
-                hosts[host.as_py()] = align(known, own) if known else own
-            if len(hosts) >= HELD_HOSTS:
-                yield _pack(hosts, False)
-                hosts = {}
-    yield _pack(hosts, False)
+        for row in batch.to_pylist():
+            subjects, items = json.loads(row["wrapper"])
+            own = Wrapper(tuple(subjects), tuple(Item(*i) for i in items))
+            key = (row["host"], row["layout"])
+            if held and key != last:
+                yield last, held
+            held = align(held, own) if held and key == last else own
+            last = key
+    if held:
+        yield last, held
 
 
 def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rules of hosts from their wrappers, which come sorted by host."""
-    last, held = None, []
-    for batch in batches:
-        for host, packed in zip(batch.column("host").to_pylist(), batch.column("wrapper").to_pylist()):
-            own = [Item(path, text, tuple(map(tuple, pages)), *more) for path, text, pages, *more in json.loads(packed)]
-            if host != last and held:
-                yield _pack({last: held}, True)
-            held = align(held, own) if host == last else own
-            last = host
-    if held:
-        yield _pack({last: held}, True)
+    for key, wrapper in _joined(batches):
+        yield _pack({key: wrapper})
+
 
+def _rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (host, title), wrapper in _joined(batches):
+        element = main_element(wrapper, title)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([host]), pa.array([title]), pa.array([element]),
+             pa.array([template_texts(wrapper, element)], pa.list_(pa.int64()))],
+            ["host", "layout", "element", "template"])
 
-def main_texts(pages: DataFrame) -> DataFrame:
+
+def main_texts(pages: DataFrame, marked: bool = True) -> DataFrame:
     """``page_id, url, text`` for each row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Blocks are joined by an empty line, white space in a block is one space, and
     character references are decoded. A page without main text, or without any
-    markup, has an empty ``text``. Pages without a host are taken as one host's.
-    Only wrappers are shuffled, a few for each host and task; pages are read in place.
+    markup, has an empty ``text``. Pages without a host are taken as one host's, and
+    each of several equal rows is returned. With ``marked`` off, names and classes of
+    elements tell nothing and wrappers alone find the main text. Only wrappers are
+    shuffled, a few for each host and task; pages are read in place.
     """
     prepare_for_texts(pages.sparkSession)
     own = pages.select("page_id", "url", "html", F.expr("coalesce(lower(try_parse_url(url, 'HOST')), '')").alias("host"))
-    rules = stored(
-        own.select("host", "html").mapInArrow(_infer, "host string, wrapper string")
-        .repartition("host").sortWithinPartitions("host", "wrapper").mapInArrow(_join, "host string, wrapper string"),
-        "page-rules")
-    size = rules.agg(F.sum(F.expr("octet_length(host) + octet_length(wrapper) + 64"))).first()[0] or 0
-
-    @text_udf("string")
-    def text(html: pa.Array, told: pa.Array) -> pa.Array:
-        return pa.array([extract(h.as_py(), t.as_py()) for h, t in zip(html, told)], pa.string())
-
-    joined = own.join(F.broadcast(rules) if size <= SENT_BYTES else rules, "host", "left")
-    return joined.select("page_id", "url", text("html", "wrapper").alias("text"))
+
+    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layouts: dict[tuple[str, str], Wrapper] = {}
+        for batch in batches:
+            for host, html in zip(batch.column("host"), batch.column("html")):
+                if blocks := read_blocks(html.as_py(), marked):
+                    key, wrapper = (host.as_py(), layout(blocks)), page_wrapper(blocks)
+                    layouts[key] = align(layouts[key], wrapper) if key in layouts else wrapper
+                if len(layouts) >= HELD_LAYOUTS:
+                    yield _pack(layouts)
+                    layouts = {}
+        yield _pack(layouts)
+
+    order = ("host", "layout", "wrapper")
+    parts = own.select("host", "html").mapInArrow(infer, PACKED).withColumn("part", F.expr(f"pmod(xxhash64(wrapper), {HOST_PARTS})"))
+    fewer = parts.repartition("host", "layout", "part").sortWithinPartitions("part", *order).drop("part").mapInArrow(_join, PACKED)
+    rules = stored(fewer.repartition("host", "layout").sortWithinPartitions(*order).mapInArrow(_rules, RULES), "page-rules")
+    size = rules.agg(F.sum(F.expr(
+        "octet_length(host) + octet_length(layout) + octet_length(element) + 8 * size(template) + 64"))).first()[0] or 0
+
+    kind = pa.struct([("layout", pa.string()), ("blocks", pa.list_(pa.struct([
+        ("path", pa.string()), ("text", pa.string()), ("key", pa.int64())])))])
+
+    @text_udf("struct<layout: string, blocks: array<struct<path: string, text: string, key: long>>>")
+    def read(html: pa.Array) -> pa.Array:
+        rows = []
+        for page in html:
+            blocks = read_blocks(page.as_py(), marked)
+            rows.append({"layout": layout(blocks), "blocks": [
+                {"path": b.path, "text": b.text, "key": block_key(b.path, text_hash(b.text))} for b in blocks]})
+        return pa.array(rows, kind)
+
+    found = own.select("page_id", "url", "host", read("html").alias("page")).select("page_id", "url", "host", "page.*")
+    inside = "substr(b.path, length(element) + 1)"
+    return found.join(F.broadcast(rules) if size <= SENT_BYTES else rules, ["host", "layout"], "left").select(
+        "page_id", "url", F.expr(f"""coalesce(array_join(transform(filter(blocks, b -> startswith(b.path, element)
+            AND NOT contains(concat('/', {inside}), '/!') AND NOT array_contains(template, b.key)), b -> b.text), '\n\n'), '')""")
+        .alias("text"))

@@ -201,12 +201,14 @@ def test_pages_of_a_host_without_article_element(spark):
     assert got[9] == "" and got[10] == "only text"
 
 
-def texts_of_one_host(pages):
-    wrapper = []
-    for page in pages:
-        own = wrappers.page_wrapper(wrappers.read_blocks(page))
-        wrapper = wrappers.align(wrapper, own) if wrapper else own
-    return [wrappers.extract(page, wrappers.rule(wrapper)) for page in pages]
+@pytest.fixture()
+def texts_of_one_host(spark):
+    def texts(pages, marked=True):
+        rows = [(n, "http://h.example/x", page) for n, page in enumerate(pages)]
+        table = spark.createDataFrame(rows, "page_id long, url string, html string")
+        return [r.text for r in wrappers.main_texts(table, marked).orderBy("page_id").collect()]
+
+    return texts
 
 
 @pytest.mark.parametrize("page, want", [
@@ -215,14 +217,46 @@ def texts_of_one_host(pages):
     ("<main><p>text {0}</p><article class=card><p>{1}</p></article></main>", "text {0}|{1}"),
     ("<article class=a><p>one {0}</p></article><article class=b><p>{1}</p></article>", "one {0}|{1}"),
 ])
-def test_all_parts_of_an_article_stay(page, want):
+def test_all_parts_of_an_article_stay(texts_of_one_host, page, want):
     fill = [(n, f"long text {n} " * 20 + "end") for n in range(5)]
     got = texts_of_one_host(["<div class=top>Our site</div>" + page.format(*x) for x in fill])
     assert got == [want.format(*x).replace("|", "\n\n") for x in fill]
 
 
+@pytest.mark.parametrize("page, want", [
+    ("<div class='content has-sidebar'><p>{0}</p><div class=sidebar>Links</div></div>", "{0}"),
+    ("<article class='post comments-open'><h1>T {0}</h1><p>{0}</p></article><div class=comments><p>me too</div>", "T {0}|{0}"),
+    ("<form><div class=post><h1>T {0}</h1><p class=by>By Ann Example</p><p>{0}</p></div></form>", "T {0}|By Ann Example|{0}"),
+    ("<article><h1>T {0}</h1><p>{0}</p><h2>Sources</h2><ul><li>a {0}</ul><p>Write to us.</p></article>", "T {0}|{0}|Sources|a {0}"),
+])
+def test_wrappers_tell_the_main_element_and_its_template(texts_of_one_host, page, want):
+    fill = [f"story {n} " * 20 + "end" for n in range(5)]
+    got = texts_of_one_host(["<nav><a href=/>Home</a></nav>" + page.format(x) for x in fill])
+    assert got == [want.format(x).replace("|", "\n\n") for x in fill]
+
+
+def test_wrappers_alone_find_the_articles_of_the_stored_pages(spark, mid):
+    pages = spark.read.parquet(f"{mid}/pages.parquet")
+    told, alone = (wrappers.main_texts(pages, marked) for marked in (True, False))
+    assert told.exceptAll(alone).count() <= 0.01 * pages.count() and told.where("text <> ''").count() > 200
+
+
+def test_odd_pages(spark):
+    kind = "page_id long, url string, html string, text string, host string"
+    rows = [(1, None, None, "x", "y"), (1, None, None, "x", "y"), (None, "http://a.example", "", None, None),
+            (2, "http://a.example", "<p>" + "long words " * 200_000 + "<h2>x</h2><ul><li>y</ul>" * 5_000, None, None)]
+    got = wrappers.main_texts(spark.createDataFrame(rows, kind)).collect()
+    assert sorted(len(r.text) for r in got) == [0, 0, 0, 11 * 200_000 - 1 + 6 * 5_000]
+    assert wrappers.main_texts(spark.createDataFrame([], kind)).count() == 0
+
+
+def test_rows_of_paths_in_step():
+    assert wrappers.in_step(list("abcxydz"), list("abqdxyz")) == [(0, 0), (1, 1), (3, 4), (4, 5), (6, 6)]
+    assert wrappers.in_step([], ["a"]) == [] and wrappers.in_step(["a"], ["a"]) == [(0, 0)]
+
+
 @pytest.mark.parametrize("dates", [("May 1", "May 1", "May 1"), ("May 1", "May 2", "May 3")])
-def test_copies_of_an_article_keep_text_that_others_lack(dates):
+def test_copies_of_an_article_keep_text_that_others_lack(texts_of_one_host, dates):
     page = "<div class=top>Our site</div><div class=date>{}</div><div class=post><h2>{}</h2><p>{}</p>{}</div>"
     rows = [(f"June {n}", f"Title {n}", f"long text {n} of {n}", "") for n in range(5)]
     rows += [(date, "Copied", "a text that stands on three pages", "<blockquote>closing words</blockquote>") for date in dates]
