@@ -3,7 +3,8 @@
 import pytest
 
 from rentgrid.config import PORTAL_A, PORTAL_Z
-from rentgrid.functions.html_cards import parse_html, read_page, text_of
+from rentgrid.functions import html_cards
+from rentgrid.functions.html_cards import parse_html, read_page, text_after, text_of
 
 STRAY = '<img alt="Casa 5"">'
 
@@ -30,3 +31,25 @@ def test_tree_of_unclosed_and_stray_tags():
     assert [n.tag for n in root.doc] == ["ul", "li", "li", "p", "b"]
     assert text_of(root) == "onetwo & threecut off"
     assert all(n.end is not None for n in root.doc)
+
+
+# Made-up page of plain markup: comments, scripts, entities, unclosed and stray tags.
+PLAIN = """<!DOCTYPE html><title>a &amp; b</title><script>if (a < b) go("x>y");</script><!-- <p>old</p> -->
+<p class="listing-header__results">2 resultados</p><div class="listing__items">
+<div><a data-item-card="1" href="/x?a=1&amp;b=2"><span class="card__currency">$</span> 1<!-- . -->00</i>0 <b>x</b><br/>
+<p class="card__info">uno <i>dos<style>p {}</style></p></a></div><div><a data-item-card="2">t</div></div>"""
+
+
+def test_plain_markup_gives_the_tolerant_parsers_tree():
+    def elements(root):
+        return [(n.tag, n.attrs, n.start, text_of(n), text_after(n)) for n in root.doc if n.tag not in ("script", "style")]
+
+    assert elements(html_cards._plain_tree(PLAIN)) == elements(html_cards._tolerant_tree(PLAIN))
+    assert html_cards._plain_tree(page_a(range(1, 8))) is None
+
+
+def test_plain_pages_need_no_tolerant_parser(monkeypatch):
+    monkeypatch.setattr(html_cards.HTMLParser, "feed", lambda *_: pytest.fail("read by the slow parser"))
+    _, cards = read_page(PLAIN, PORTAL_A)
+    assert [(c["id_attr"], c["rent_after_text"], c["description_text"]) for c in cards] == [
+        ("1", " 1000 ", "uno dos"), ("2", None, None)]
