@@ -1,10 +1,12 @@
 """Broken page markup loses no listing card (the markup is made up for the test)."""
 
+import pyarrow as pa
 import pytest
 
 from rentgrid.config import PORTAL_A, PORTAL_Z
 from rentgrid.functions import html_cards
 from rentgrid.functions.html_cards import parse_html, read_page, text_after, text_of
+from rentgrid.operators.pages import _reader
 
 STRAY = '<img alt="Casa 5"">'
 
@@ -53,3 +55,14 @@ def test_plain_pages_need_no_tolerant_parser(monkeypatch):
     _, cards = read_page(PLAIN, PORTAL_A)
     assert [(c["id_attr"], c["rent_after_text"], c["description_text"]) for c in cards] == [
         ("1", " 1000 ", "uno dos"), ("2", None, None)]
+
+
+def test_large_batches_are_read_a_few_pages_at_a_time():
+    n = 100
+    batch = pa.RecordBatch.from_pydict({
+        "url": [str(i) for i in range(n)], "html": [PLAIN] * n, "status": pa.array([200] * n, pa.int32()),
+        "fetched_at": pa.array([0] * n, pa.timestamp("us", "UTC")), "base": ["portal_a"] * n})
+    out = list(_reader(True, False)(iter([batch])))
+    assert max(b.num_rows for b in out) < n
+    assert [u for b in out for u in b.column("url").to_pylist()] == [str(i) for i in range(n)]
+    assert all(len(c) == 2 for b in out for c in b.column("cards").to_pylist())
