@@ -149,12 +149,12 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
         kept = stored(holders.groupBy("lang", "digest").agg(F.sum("n").alias("documents"))
                       .where(F.col("documents") >= least_documents).select("lang", "digest"), "kept-terms")
         texts = holders.select("lang", "digest", "term").join(kept, ["lang", "digest"], "left_semi")
+        spelt = stored(texts.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high")), "kept-texts")
         # Terms that share a digest are nearly always none, and few where there are any.
-        mixed = (texts.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
-                 .where("low <> high").select("digest"))
-        clashing = texts.join(mixed, "digest", "left_semi").select("term").distinct().collect()
-        if not clashing:
+        mixed = spelt.where("low <> high").select("digest")
+        if mixed.isEmpty():
             break
+        clashing = texts.join(mixed, "digest", "left_semi").select("term").distinct().collect()
         for (term,) in clashing:
             apart.setdefault(term.encode("utf-8", "surrogatepass"), -1 - len(apart))
 
@@ -183,7 +183,7 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     # Equal values may reach beyond the last rank; which of them stay depends on their texts.
     top = compared.where("item IS NULL").drop("item").withColumn("place", F.rank().over(group.orderBy(F.desc("value"))))
     top = stored(top.where(F.col("place") <= top_terms), "top-terms")
-    items = (texts.join(top.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.min("term").alias("item")))
+    items = spelt.selectExpr("digest", "low AS item")
     named = top.join(items, "digest").withColumn("rank", F.row_number().over(by_value))
     named = named.where(F.col("rank") <= top_terms).withColumn("part", F.lit("term"))
     columns = ["lang", "source", "part", "item", "value", "rank"]

@@ -73,6 +73,13 @@ def test_no_documents_have_no_sources(spark):
     assert source_divergence.source_divergence(docs).count() == 0
 
 
+def test_texts_of_terms_come_from_kept_terms_alone(spark):
+    docs = spark.createDataFrame([("red green", "en", s) for s in "ab" for _ in range(3)] + [("red", "en", "a")], "text string, lang string, source string")
+    got = source_divergence.source_divergence(docs, least_documents=2)
+    assert [(r.source, r.item) for r in got.where("part = 'term'").orderBy("source").collect()] == [("a", "red"), ("b", "green")]
+    assert not [f for f in got.inputFiles() if "/term-counts-" in f]
+
+
 def test_shares_of_huge_counts_are_exact():
     got = source_divergence.shares(np.array([3 * 10**16 + 1]), np.array([7 * 10**16]))
     assert got.tolist() == [1 + 10**9 * (3 * 10**16 + 1) // (7 * 10**16)]
