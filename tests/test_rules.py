@@ -113,6 +113,15 @@ def test_features_keyword_rule(spark):
     assert (r.area_total, r.dormitorios, r.ambientes, r.banheiros) == (1.0, 0.0, 3.0, 0.0)
 
 
+def test_features_are_searched_once_by_whole_icon_class(spark):
+    a = _card_frame(spark, "portal_a",
+                    feature_icons=["x icono-cantidad_dormitorios2", None, "b  icono-cantidad_dormitorios", "icono-antiguedad", "icono-orientacion"],
+                    feature_texts=["7 dorm.", "8", " 3 dorm. ", " A Estrenar", " Norte "])
+    r = a.select(*[c.alias(n) for n, c in FL.features_a().items()]).first()
+    assert (r.dormitorios, r.antiguidade, r.orientacao, r.ambientes, r.tipo_local) == (3.0, 0.0, "Norte", 0.0, "Sem info")
+    assert {rule.count("filter(") for rule in FL.features_a_sql().values()} == {1}
+
+
 def test_retention_window(spark):
     from rentgrid.operators.layers import keep_window
 
