@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rentgrid import schemas
 from rentgrid.functions.html_cards import read_page
 from rentgrid.config import PORTAL_A, PORTAL_Z
+from rentgrid.operators import pages as P
 from rentgrid.plans.pipeline import ListingPipeline
 
 # Made-up result page of portal A.
@@ -171,3 +173,30 @@ def test_geo_query_strings(spark):
     )
     got = [r.q for r in df.select(geocode_query().alias("q")).collect()]
     assert got == ["mitre 10,rosario,santa fe,Argentina", "mitre 10,,santa fe,Argentina", ",sao-jose,Argentina"]
+
+
+def test_pages_of_one_row_group_are_read_by_several_tasks(spark, scratch, monkeypatch):
+    def reader(*_, **__):
+        def task_ids(batches):
+            from pyspark import TaskContext
+
+            for b in batches:
+                task = pa.array([str(TaskContext.get().partitionId())] * b.num_rows)
+                cards = pa.nulls(b.num_rows, pa.list_(P._CARD_ARROW))
+                yield pa.RecordBatch.from_arrays(
+                    [*b.select(["url", "html", "status", "fetched_at", "base"]).columns, task, cards, b.column("html_key")],
+                    ["url", "html", "status", "fetched_at", "base", "header_text", "cards", "html_key"])
+        return task_ids
+
+    monkeypatch.setattr(P, "_reader", reader)
+    rows = [(f"https://www.portal-a.example/casas/alquiler/x?pagina-{i}", "<p>", 200, dt.datetime(2026, 11, 30))
+            for i in range(100)]
+    spark.createDataFrame(rows, schemas.SNAPSHOTS).coalesce(1).write.parquet(f"{scratch}/pages")
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(smallest, "1b")
+    try:
+        read = P.read_distinct_pages(spark.read.parquet(f"{scratch}/pages"), deal=True).select("url", "header_text").collect()
+    finally:
+        spark.conf.unset(smallest)
+    assert len(read) == 100
+    assert len({r.header_text for r in read}) > 1
