@@ -57,6 +57,17 @@ def test_plain_pages_need_no_tolerant_parser(monkeypatch):
         ("1", " 1000 ", "uno dos"), ("2", None, None)]
 
 
+# The same made-up page with every element closed in order.
+CLOSED = PLAIN.replace("</i>0", "0").replace("</style></p>", "</style></i></p>").replace(">t</div>", ">t</a></div>")
+
+
+def test_pages_with_all_elements_closed_need_no_tree(monkeypatch):
+    by_tree = html_cards._read_cards(html_cards.TreePage(parse_html(CLOSED), "portal_a"), PORTAL_A, True)
+    monkeypatch.setattr(html_cards, "parse_html", lambda *_: pytest.fail("read as a tree"))
+    assert read_page(CLOSED, PORTAL_A) == by_tree
+    assert [c["id_attr"] for c in by_tree[1]] == ["1", "2"]
+
+
 def test_large_batches_are_read_a_few_pages_at_a_time():
     n = 100
     batch = pa.RecordBatch.from_pydict({
