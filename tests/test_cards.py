@@ -10,6 +10,7 @@ from rentgrid import schemas
 from rentgrid.functions.html_cards import read_page
 from rentgrid.config import PORTAL_A, PORTAL_Z
 from rentgrid.operators import pages as P
+from rentgrid.plans import queries as q
 from rentgrid.plans.pipeline import ListingPipeline
 
 # Made-up result page of portal A.
@@ -200,3 +201,20 @@ def test_pages_of_one_row_group_are_read_by_several_tasks(spark, scratch, monkey
         spark.conf.unset(smallest)
     assert len(read) == 100
     assert len({r.header_text for r in read}) > 1
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dealt_pages_are_moved_once_and_repeats_dropped(spark):
+    snaps = spark.createDataFrame([(URL_A, PAGE_A, 200, FETCHED), (URL_A, PAGE_A, 200, FETCHED), (URL_A, PAGE_A, 429, FETCHED),
+                                   (URL_A, PAGE_A + " ", 200, FETCHED)], schemas.SNAPSHOTS)
+    read = P.read_distinct_pages(snaps, deal=True)
+    assert _plan(read).count("Exchange") == 1
+    assert sorted(r.status for r in read.collect()) == [200, 200, 429]
+
+
+@pytest.mark.parametrize("job", [q.photo_fields, q.features_a, q.features_z])
+def test_fields_of_one_portal_read_only_its_pages(spark, small, job):
+    assert _plan(job(spark, small)).count("MapInArrow") == 1
